@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import ratio, true_count
 
 
-def _attach(base: DataFrame, others: list[DataFrame], keys: list[str]) -> DataFrame:
+def attach(base: DataFrame, others: list[DataFrame], keys: list[str]) -> DataFrame:
     """Left-join pre-aggregated frames on plain equality of ``keys``."""
     out = base
     for i, other in enumerate(others):
@@ -49,7 +49,7 @@ def mart_store_category_profitability(sales_enriched: DataFrame, returns_enriche
     shrink = shrink_enriched.groupBy(*keys).agg(
         F.sum("shrink_units").alias("shrink_units"),
         F.sum("estimated_shrink_value").alias("shrink_value"))
-    joined = _attach(sales, [returns, shrink], keys)
+    joined = attach(sales, [returns, shrink], keys)
     return joined.select(
         *keys, "region", "store_name", "store_format", "transactions", "units_sold",
         "gross_revenue", "net_sales_revenue", "gross_margin",
@@ -97,7 +97,7 @@ def mart_executive_summary(sales_enriched: DataFrame, returns_enriched: DataFram
         true_count(F.col("delayed_flag")).alias("delayed_shipments"),
         F.avg("delay_days").alias("avg_delay_days"),
         F.sum("short_shipped_units").alias("short_shipped_units"))
-    j = _attach(sales, [returns, shrink, inventory, fulfillment], keys)
+    j = attach(sales, [returns, shrink, inventory, fulfillment], keys)
     return j.select(
         *keys, "total_transactions", "sales_lines", "units_sold", "gross_revenue",
         "net_sales_revenue", "gross_margin",
@@ -125,7 +125,7 @@ def mart_executive_summary(sales_enriched: DataFrame, returns_enriched: DataFram
         F.coalesce(F.col("avg_delay_days"), F.lit(0.0)).alias("avg_delay_days"),
         _zero("short_shipped_units").alias("short_shipped_units"),
         ratio("delayed_shipments", "shipment_count").alias("fulfillment_delay_rate"),
-        (_zero("markdown_loss") + _zero("refund_amount") + _zero("shrink_value"))
+        (_zero("refund_amount") + _zero("shrink_value") + _zero("markdown_loss"))
         .alias("margin_at_risk"))
 
 
@@ -149,7 +149,7 @@ def mart_return_shrink_leakage(sales_enriched: DataFrame, returns_enriched: Data
         F.sum(F.when(F.col("theft_related_flag"), F.col("estimated_shrink_value")).otherwise(0))
         .alias("theft_related_shrink_value"),
         true_count(F.col("investigation_flag")).alias("investigation_events"))
-    j = _attach(sales, [returns, shrink], keys)
+    j = attach(sales, [returns, shrink], keys)
     return j.select(
         *keys, "units_sold", "net_sales_revenue", "gross_margin",
         _zero("return_lines").alias("return_lines"),

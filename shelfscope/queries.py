@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import staging
+from shelfscope.functions.fiscal import CALENDAR_END
+from shelfscope.operators import pricing, quality, reports, staging
+from shelfscope.operators.current import current_sales_lines, distinct_returns
+from shelfscope.sources import sinks
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.sources.tables import Tables
 
@@ -110,3 +113,158 @@ def mart_fulfillment_reliability(spark, base):
 
 def mart_supplier_performance(spark, base):
     return warehouse(spark, base).mart_supplier_performance
+
+
+# reports ---------------------------------------------------------------------
+
+def quarterly_kpis(spark, base):
+    return reports.quarterly_kpis(warehouse(spark, base).mart_executive_summary)
+
+
+def annual_trend(spark, base):
+    return reports.annual_trend(warehouse(spark, base).mart_executive_summary)
+
+
+def category_leakage_ranking(spark, base):
+    return reports.category_leakage_ranking(warehouse(spark, base).mart_return_shrink_leakage)
+
+
+def supplier_risk_summary(spark, base):
+    return reports.supplier_risk_summary(warehouse(spark, base).mart_supplier_performance)
+
+
+def inventory_risk_summary(spark, base):
+    return reports.inventory_risk_summary(warehouse(spark, base).mart_inventory_health)
+
+
+def sales_by_channel(spark, base):
+    return reports.sales_by_channel(current_sales_lines(Tables(spark, base).fact_sales))
+
+
+def returns_breakdown(spark, base):
+    t = Tables(spark, base)
+    return reports.returns_breakdown(distinct_returns(t.fact_return), t.dim_product)
+
+
+def shrink_breakdown(spark, base):
+    t = Tables(spark, base)
+    return reports.shrink_breakdown(t.fact_shrink_event, t.dim_product, t.dim_store)
+
+
+def order_status_breakdown(spark, base):
+    return reports.order_status_breakdown(Tables(spark, base).fact_purchase_order)
+
+
+def shipment_delay_by_supplier_risk(spark, base):
+    t = Tables(spark, base)
+    return reports.shipment_delay_by_supplier_risk(t.fact_shipment, t.dim_supplier)
+
+
+def value_distribution(spark, base, table="fact_return", column="return_condition"):
+    return reports.value_distribution(Tables(spark, base)[table], column)
+
+
+def describe_column(spark, base, table="fact_return", column="refund_amount"):
+    return reports.describe_column(Tables(spark, base)[table], column)
+
+
+def derived_kpis(spark, base):
+    w = warehouse(spark, base)
+    return reports.derived_kpis(w.sales_enriched, w.int_inventory_enriched,
+                                w.delivered_fulfillment)
+
+
+# data checks -------------------------------------------------------------------
+
+def check_unique_keys(spark, base):
+    return quality.check_unique_keys(Tables(spark, base))
+
+
+def check_accepted_values(spark, base):
+    return quality.check_accepted_values(Tables(spark, base))
+
+
+def check_relationships(spark, base):
+    return quality.check_relationships(Tables(spark, base))
+
+
+def check_not_null(spark, base):
+    return quality.check_not_null(Tables(spark, base))
+
+
+def check_rate_bounds(spark, base):
+    w = warehouse(spark, base)
+    return quality.check_rate_bounds({m: w.mart(m) for m in Warehouse.MART_NAMES})
+
+
+def return_integrity(spark, base):
+    t = Tables(spark, base)
+    return sinks.quarantine(quality.return_integrity(
+        distinct_returns(t.fact_return), current_sales_lines(t.fact_sales)), "return_integrity")
+
+
+def shrink_integrity(spark, base):
+    t = Tables(spark, base)
+    return sinks.quarantine(quality.shrink_integrity(
+        t.fact_shrink_event, current_sales_lines(t.fact_sales), t.dim_product, t.dim_store,
+        t.dim_calendar), "shrink_integrity")
+
+
+def purchase_order_integrity(spark, base):
+    t = Tables(spark, base)
+    return sinks.quarantine(quality.purchase_order_integrity(
+        t.fact_purchase_order, t.dim_supplier, t.dim_product, t.dim_store),
+        "purchase_order_integrity")
+
+
+def shipment_integrity(spark, base):
+    t = Tables(spark, base)
+    return sinks.quarantine(quality.shipment_integrity(t.fact_shipment, t.fact_purchase_order),
+                            "shipment_integrity")
+
+
+def inventory_integrity(spark, base):
+    t = Tables(spark, base)
+    return sinks.quarantine(quality.inventory_integrity(
+        t.fact_inventory_snapshot, t.dim_store, t.dim_product, t.dim_calendar),
+        "inventory_integrity")
+
+
+def reconcile_inventory(spark, base):
+    t = Tables(spark, base)
+    return quality.reconcile_inventory(
+        t.fact_inventory_snapshot, current_sales_lines(t.fact_sales), distinct_returns(t.fact_return),
+        t.fact_shrink_event, t.fact_shipment, CALENDAR_END)
+
+
+def reconcile_marts(spark, base):
+    w = warehouse(spark, base)
+    return quality.reconcile_marts(w.mart_store_category_profitability, w.sales_enriched,
+                                   w.returns_enriched, w.int_shrink_enriched)
+
+
+def table_row_counts(spark, base):
+    w = warehouse(spark, base)
+    return quality.table_row_counts(w.t, {m: w.mart(m) for m in Warehouse.MART_NAMES})
+
+
+# pricing and promotions ----------------------------------------------------------
+
+def check_sales_line_amounts(spark, base):
+    return pricing.check_sales_line_amounts(current_sales_lines(Tables(spark, base).fact_sales))
+
+
+def value_returns(spark, base):
+    t = Tables(spark, base)
+    return pricing.value_returns(distinct_returns(t.fact_return), current_sales_lines(t.fact_sales))
+
+
+def flag_shrink_investigations(spark, base):
+    t = Tables(spark, base)
+    return pricing.flag_shrink_investigations(t.fact_shrink_event, t.dim_product, t.dim_store)
+
+
+def match_promotions(spark, base):
+    t = Tables(spark, base)
+    return pricing.match_promotions(current_sales_lines(t.fact_sales), t.dim_promotion,
+                                    t.dim_product, t.dim_calendar)
