@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.fiscal import CALENDAR_END
-from shelfscope.operators import pricing, quality, reports, staging
+from shelfscope.operators import (inventory, pricing, propensity, quality, replenishment, reports,
+                                  staging)
 from shelfscope.operators.current import current_sales_lines, distinct_returns
 from shelfscope.sources import sinks
 from shelfscope.plans.warehouse import Warehouse
@@ -268,3 +269,64 @@ def match_promotions(spark, base):
     t = Tables(spark, base)
     return pricing.match_promotions(current_sales_lines(t.fact_sales), t.dim_promotion,
                                     t.dim_product, t.dim_calendar)
+
+
+# inventory ledger and replenishment ---------------------------------------------
+
+def week_calendar(spark, base):
+    return inventory.week_calendar(Tables(spark, base).dim_calendar)
+
+
+def weekly_movements(spark, base):
+    t = Tables(spark, base)
+    return inventory.weekly_movements(t.fact_sales, t.fact_return, t.fact_shrink_event,
+                                      t.fact_shipment, t.dim_calendar)
+
+
+def stock_policy(spark, base):
+    t = Tables(spark, base)
+    return inventory.stock_policy(weekly_movements(spark, base), t.dim_product)
+
+
+def inventory_ledger(spark, base):
+    """The rebuilt weekly ledger; also written as a snapshot table with one id per row."""
+    t = Tables(spark, base)
+    movements = weekly_movements(spark, base)
+    ledger = inventory.inventory_ledger(inventory.stock_policy(movements, t.dim_product),
+                                        movements, inventory.week_calendar(t.dim_calendar),
+                                        t.dim_product)
+    sinks.replace_table(ledger, "ledger", "inventory_ledger")
+    stored = sinks.read_back(spark, "ledger", "inventory_ledger")
+    sinks.replace_table(inventory.snapshot_rows(stored), "raw", "fact_inventory_snapshot_rebuilt")
+    return stored
+
+
+def weekly_demand(spark, base):
+    t = Tables(spark, base)
+    return replenishment.weekly_demand(t.fact_sales, t.dim_calendar, t.dim_product)
+
+
+def replenishment_plan(spark, base):
+    t = Tables(spark, base)
+    return replenishment.replenishment_plan(weekly_demand(spark, base), t.fact_purchase_order,
+                                            t.dim_supplier)
+
+
+def delay_propensity(spark, base):
+    t = Tables(spark, base)
+    return propensity.delay_propensity(t.fact_purchase_order, t.dim_supplier, t.dim_product)
+
+
+def return_propensity(spark, base):
+    t = Tables(spark, base)
+    return propensity.return_propensity(t.fact_sales, t.dim_product, t.dim_calendar)
+
+
+def shrink_propensity(spark, base):
+    t = Tables(spark, base)
+    return propensity.shrink_propensity(t.fact_sales, t.dim_product, t.dim_store, t.dim_calendar)
+
+
+def demand_index(spark, base):
+    t = Tables(spark, base)
+    return propensity.demand_index(t.dim_calendar, t.dim_store)
