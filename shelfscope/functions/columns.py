@@ -82,3 +82,18 @@ def lookup(key: str | Column, mapping: dict, default=None) -> Column:
 
 def zero_if_null(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(0))
+
+
+def join_same_keys(left, right, keys, how: str = "inner"):
+    """Join two frames that share key columns, treating NULL keys as equal.
+
+    For frames derived from the same rows (scores and features, say), where a
+    NULL key still names one row.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -1,11 +1,15 @@
-"""Exact order statistics without gathering a column into one task.
-
-``percentile`` keeps every value of a group in one aggregation buffer, which
-does not scale to a whole fact table. Here the column is first reduced to
-(value, count) pairs with map-side combining, so a value repeated a billion
-times is one row; the pairs are range-partitioned and each partition gets its
-running count. Only the partition totals (one row per partition) and the few
-values around each wanted rank reach the driver.
+"""Exact order statistics and running totals without a single-partition step.
+
+``percentile`` keeps every value of a group in one aggregation buffer, and a
+window with no partition key sends a whole table to one task. Neither scales
+to a full fact table. The helpers here range-partition the data instead:
+
+* values are first reduced to (key, value, count) with map-side combining, so
+  a value repeated a billion times is one row and a hot key cannot overload a
+  partition;
+* each range partition computes its local running total; only the partition
+  totals (one row per partition) reach the driver, which turns them into
+  offsets that are broadcast back.
 """
 
 from __future__ import annotations
@@ -13,76 +17,117 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscope.session import shared_dir
 
-def exact_percentiles(df: DataFrame, column: str, quantiles: Sequence[float],
-                      partitions: int | None = None) -> list[float | None]:
-    """Percentiles with linear interpolation between order statistics.
 
-    Matches the usual definition (PostgreSQL ``percentile_cont``, NumPy
-    ``linear``): rank ``h = (n - 1) q`` and ``x[floor h] + (h - floor h) (x[ceil h] - x[floor h])``.
-    NULLs are ignored; an empty column gives NULLs.
+def _partitions(spark: SparkSession, partitions: int | None) -> int:
+    if partitions:
+        return partitions
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _stable(df: DataFrame) -> DataFrame:
+    """Materialise a range-partitioned frame so partition ids stay fixed on reuse."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def exact_percentiles_by(df: DataFrame, key: str, value: str, quantiles: Sequence[float],
+                         partitions: int | None = None) -> dict:
+    """Per key, percentiles with linear interpolation between order statistics.
+
+    Same definition as PostgreSQL ``percentile_cont`` or NumPy ``linear``: with
+    ``h = (n - 1) q``, the result is ``x[floor h] + (h - floor h)(x[ceil h] - x[floor h])``.
+    NULL and NaN values are ignored; a key with no values gets NULLs.
     """
-    values = (df.select(F.col(column).cast("double").alias("v"))
-                .filter(F.col("v").isNotNull() & ~F.isnan("v")))
-    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
     spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counted.repartitionByRange(partitions, "v")
-                     .withColumn("pid", F.spark_partition_id()))
-    ranged = ranged.checkpoint() if _can_checkpoint(spark) else ranged.cache()
-    totals = (ranged.groupBy("pid").agg(F.sum("n").alias("n"), F.min("v").alias("lo"))
-                    .orderBy("lo").collect())
-    total = sum(r["n"] for r in totals)
-    if total == 0:
-        return [None for _ in quantiles]
-    offsets, running = {}, 0
+    values = (df.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v"))
+                .filter(F.col("v").isNotNull() & ~F.isnan("v")))
+    counted = values.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranged = _stable(counted.repartitionByRange(_partitions(spark, partitions), "k", "v")
+                            .withColumn("pid", F.spark_partition_id()))
+    totals = (ranged.groupBy("k", "pid").agg(F.sum("n").alias("n"))
+                    .orderBy("k", "pid").collect())
+    offsets, size = {}, {}
     for r in totals:
-        offsets[r["pid"]] = running
-        running += r["n"]
-    wanted = set()
-    for q in quantiles:
-        h = (total - 1) * q
-        wanted.update({math.floor(h), math.ceil(h)})
-    # Partitions that hold a wanted rank, with its local rank.
+        offsets[(r["k"], r["pid"])] = size.get(r["k"], 0)
+        size[r["k"]] = size.get(r["k"], 0) + r["n"]
+    wanted = {}
+    for k, n in size.items():
+        ranks = set()
+        for q in quantiles:
+            h = (n - 1) * q
+            ranks.update({math.floor(h), math.ceil(h)})
+        wanted[k] = ranks
     spans = []
     for r in totals:
-        start, end = offsets[r["pid"]], offsets[r["pid"]] + r["n"]
-        spans.extend((r["pid"], k - start) for k in wanted if start <= k < end)
-    pids = sorted({p for p, _ in spans})
-    w = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    local = (ranged.filter(F.col("pid").isin(pids))
-                   .withColumn("upto", F.sum("n").over(w))
-                   .withColumn("since", F.col("upto") - F.col("n")))
-    conds = [(F.col("pid") == p) & (F.col("since") <= k) & (F.lit(k) < F.col("upto"))
-             for p, k in spans]
-    hit = local.filter(_any(conds)).select("pid", "v", "since", "upto").collect()
-    ranged.unpersist()
-
-    def at(rank: int) -> float:
-        for r in hit:
-            start = offsets[r["pid"]]
-            if start + r["since"] <= rank < start + r["upto"]:
-                return r["v"]
-        raise RuntimeError(f"rank {rank} not found")
-
-    out = []
-    for q in quantiles:
-        h = (total - 1) * q
-        lo, hi = at(math.floor(h)), at(math.ceil(h))
-        out.append(lo + (h - math.floor(h)) * (hi - lo))
+        start = offsets[(r["k"], r["pid"])]
+        spans.extend((r["k"], r["pid"], rank - start) for rank in wanted[r["k"]]
+                     if start <= rank < start + r["n"])
+    hits = []
+    if spans:
+        lookup = spark.createDataFrame([(k, p, local) for k, p, local in spans],
+                                       f"k {_type_of(counted, 'k')}, pid int, local bigint")
+        w = Window.partitionBy("k", "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        local = (ranged.join(F.broadcast(lookup.select("k", "pid").distinct()), ["k", "pid"])
+                       .withColumn("upto", F.sum("n").over(w))
+                       .withColumn("since", F.col("upto") - F.col("n")))
+        hits = (local.join(F.broadcast(lookup), ["k", "pid"])
+                     .filter((F.col("since") <= F.col("local")) & (F.col("local") < F.col("upto")))
+                     .select("k", "pid", "local", "v").collect())
+    at = {(r["k"], offsets[(r["k"], r["pid"])] + r["local"]): r["v"] for r in hits}
+    out = {}
+    for k, n in size.items():
+        res = []
+        for q in quantiles:
+            h = (n - 1) * q
+            lo, hi = at[(k, math.floor(h))], at[(k, math.ceil(h))]
+            res.append(lo + (h - math.floor(h)) * (hi - lo))
+        out[k] = res
     return out
 
 
-def _any(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+def _type_of(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
+def exact_percentiles(df: DataFrame, column: str, quantiles: Sequence[float],
+                      partitions: int | None = None) -> list[float | None]:
+    """Percentiles of one column over the whole frame (see :func:`exact_percentiles_by`)."""
+    res = exact_percentiles_by(df.withColumn("_all", F.lit(1)), "_all", column, quantiles,
+                               partitions)
+    return res.get(1, [None for _ in quantiles])
+
 
+def running_totals(df: DataFrame, order: Sequence[F.Column], sums: dict[str, F.Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Add running totals over a global order, inclusive of the current row.
 
-def _can_checkpoint(spark) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
+    ``order`` must identify rows uniquely (add a tie-breaker otherwise). The
+    frame is range-partitioned on the order; each partition sums locally and
+    adds the broadcast total of all earlier partitions.
+    """
+    spark = df.sparkSession
+    base = df
+    for name, c in sums.items():
+        base = base.withColumn(f"_x_{name}", c)
+    ranged = _stable(base.repartitionByRange(_partitions(spark, partitions), *order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    totals = (ranged.groupBy("_pid").agg(*[F.sum(f"_x_{n}").alias(n) for n in sums])
+                    .orderBy("_pid").collect())
+    rows, running = [], {n: 0 for n in sums}
+    for r in totals:
+        rows.append((r["_pid"], *[running[n] for n in sums]))
+        for n in sums:
+            running[n] += r[n] or 0
+    schema = "_pid int, " + ", ".join(f"_o_{n} double" for n in sums)
+    offsets = spark.createDataFrame([tuple([p] + [float(x) for x in rest]) for p, *rest in rows],
+                                    schema)
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), "_pid")
+    for n in sums:
+        out = out.withColumn(n, (F.col(f"_o_{n}") + F.sum(f"_x_{n}").over(w)))
+    return out.drop("_pid", *[f"_x_{n}" for n in sums], *[f"_o_{n}" for n in sums])

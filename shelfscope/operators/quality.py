@@ -260,43 +260,61 @@ def inventory_integrity(inventory: DataFrame, stores: DataFrame, products: DataF
 
 # reconciliations -------------------------------------------------------------
 
-def _one_row(df: DataFrame, **sums: F.Column) -> DataFrame:
-    return df.agg(*[c.alias(k) for k, c in sums.items()])
+def _totals(df: DataFrame, side: str, **sums: F.Column) -> DataFrame:
+    """One-row totals of a frame, as long rows (measure, side, total)."""
+    agg = df.agg(*[c.alias(k) for k, c in sums.items()])
+    stack = ", ".join(f"'{k}', `{k}`" for k in sums)
+    return agg.selectExpr(f"stack({len(sums)}, {stack}) as (measure, total)") \
+              .withColumn("side", F.lit(side))
+
+
+def _side_by_side(parts: list[DataFrame], left: str, right: str, order: list[str]) -> DataFrame:
+    """Pivot (measure, side, total) rows into one row per measure with both totals."""
+    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    agg = rows.groupBy("measure").agg(
+        F.max(F.when(F.col("side") == "a", F.col("total"))).alias(left),
+        F.max(F.when(F.col("side") == "b", F.col("total"))).alias(right))
+    rank = F.lit(len(order))
+    for i, m in enumerate(order):
+        rank = F.when(F.col("measure") == m, i).otherwise(rank)
+    return agg.orderBy(rank)
 
 
 def reconcile_inventory(inventory: DataFrame, current_lines: DataFrame, returns: DataFrame,
                         shrink: DataFrame, shipments: DataFrame, end_date) -> DataFrame:
     """Ledger totals against the movement facts; one row per measure."""
     z = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    facts = (_one_row(current_lines, f_sold=z("quantity_sold"))
-             .crossJoin(_one_row(returns, f_returned=z("returned_units")))
-             .crossJoin(_one_row(shrink, f_shrink=z("shrink_units")))
-             .crossJoin(_one_row(shipments.filter(F.col("delivered_date") <= F.lit(end_date)),
-                                 f_received=z("delivered_units")))
-             .crossJoin(_one_row(inventory, i_sold=z("sold_units"),
-                                 i_returned=z("returned_units"), i_shrink=z("shrink_units"),
-                                 i_received=z("received_units"))))
-    measures = ("sold", "returned", "shrink", "received")
-    stack = ", ".join(f"'{m}', f_{m}, i_{m}" for m in measures)
-    return facts.selectExpr(f"stack(4, {stack}) as (measure, fact_total, inventory_total)") \
-                .withColumn("difference", F.col("inventory_total") - F.col("fact_total"))
+    parts = [
+        _totals(current_lines, "a", sold=z("quantity_sold")),
+        _totals(returns, "a", returned=z("returned_units")),
+        _totals(shrink, "a", shrink=z("shrink_units")),
+        _totals(shipments.filter(F.col("delivered_date") <= F.lit(end_date)), "a",
+                received=z("delivered_units")),
+        _totals(inventory, "b", sold=z("sold_units"), returned=z("returned_units"),
+                shrink=z("shrink_units"), received=z("received_units")),
+    ]
+    out = _side_by_side(parts, "fact_total", "inventory_total",
+                        ["sold", "returned", "shrink", "received"])
+    return out.select("measure", "fact_total", "inventory_total",
+                      (F.col("inventory_total") - F.col("fact_total")).alias("difference"))
 
 
 def reconcile_marts(profitability: DataFrame, sales_enriched: DataFrame,
                     returns_enriched: DataFrame, shrink_enriched: DataFrame) -> DataFrame:
     """Mart totals against enriched-fact totals for sales, returns and shrink."""
     dec = "decimal(32,2)"
-    both = (profitability.agg(F.sum("net_sales_revenue").cast(dec).alias("m_net"),
-                              F.sum("refund_amount").cast(dec).alias("m_refund"),
-                              F.sum("shrink_value").cast(dec).alias("m_shrink"))
-            .crossJoin(sales_enriched.agg(F.sum("net_sales_revenue").cast(dec).alias("e_net")))
-            .crossJoin(returns_enriched.agg(F.sum("refund_amount").cast(dec).alias("e_refund")))
-            .crossJoin(shrink_enriched.agg(
-                F.sum("estimated_shrink_value").cast(dec).alias("e_shrink"))))
-    return both.selectExpr(
-        "stack(3, 'net_sales_revenue', m_net, e_net, 'refund_amount', m_refund, e_refund, "
-        "'shrink_value', m_shrink, e_shrink) as (measure, mart_total, enriched_total)") \
-        .withColumn("difference", (F.col("mart_total") - F.col("enriched_total")))
+    s = lambda c: F.sum(c).cast(dec)
+    parts = [
+        _totals(profitability, "a", net_sales_revenue=s("net_sales_revenue"),
+                refund_amount=s("refund_amount"), shrink_value=s("shrink_value")),
+        _totals(sales_enriched, "b", net_sales_revenue=s("net_sales_revenue")),
+        _totals(returns_enriched, "b", refund_amount=s("refund_amount")),
+        _totals(shrink_enriched, "b", shrink_value=s("estimated_shrink_value")),
+    ]
+    out = _side_by_side(parts, "mart_total", "enriched_total",
+                        ["net_sales_revenue", "refund_amount", "shrink_value"])
+    return out.select("measure", "mart_total", "enriched_total",
+                      (F.col("mart_total") - F.col("enriched_total")).alias("difference"))
 
 
 def table_row_counts(tables, marts: dict[str, DataFrame],

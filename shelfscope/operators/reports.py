@@ -214,9 +214,8 @@ def value_distribution(df: DataFrame, column: str) -> DataFrame:
     """Count and share of each value of ``column`` (NULL included), most common first."""
     counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("row_count"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .select("value", "row_count", ratio("row_count", "_total").alias("share"))
+    total = df.count()
+    return (counts.select("value", "row_count", ratio("row_count", F.lit(total)).alias("share"))
                   .orderBy(F.col("row_count").desc(), F.col("value").asc_nulls_first()))
 
 

@@ -8,12 +8,17 @@ nothing is collected here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.functions.fiscal import CALENDAR_END
 from shelfscope.operators import (inventory, pricing, propensity, quality, replenishment, reports,
                                   staging)
 from shelfscope.operators.current import current_sales_lines, distinct_returns
+from shelfscope.session import output_path
 from shelfscope.sources import sinks
+from shelfscope.functions.columns import join_same_keys, sigmoid
+from shelfscope.plans import explain, features, model, scenarios
+from shelfscope.plans.pipeline import TEST_YEAR, MarginRiskPipeline
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.sources.tables import Tables
 
@@ -330,3 +335,299 @@ def shrink_propensity(spark, base):
 def demand_index(spark, base):
     t = Tables(spark, base)
     return propensity.demand_index(t.dim_calendar, t.dim_store)
+
+
+# features and labels -------------------------------------------------------------
+
+def pipeline(spark, base) -> MarginRiskPipeline:
+    return MarginRiskPipeline(spark, base)
+
+
+def inventory_features(spark, base):
+    return features.inventory_features(warehouse(spark, base).mart_inventory_health)
+
+
+def fulfillment_features(spark, base):
+    return features.fulfillment_features(warehouse(spark, base).mart_fulfillment_reliability)
+
+
+def supplier_features(spark, base):
+    return features.supplier_features(warehouse(spark, base).mart_supplier_performance)
+
+
+def margin_risk_features(spark, base):
+    return pipeline(spark, base).features
+
+
+def next_year_label(spark, base):
+    return pipeline(spark, base).labels
+
+
+def risk_thresholds(spark, base):
+    return features.risk_thresholds(pipeline(spark, base).features)
+
+
+def chronological_split(spark, base):
+    return pipeline(spark, base).split
+
+
+def preprocess_features(spark, base):
+    p = pipeline(spark, base)
+    return model.encoded_long(p.encoded_all, p.names)
+
+
+def build_margin_risk_features(spark, base):
+    """The 42-column feature table; training and scoring sets are written alongside."""
+    p = pipeline(spark, base)
+    sinks.replace_table(p.labelled, "ml", "margin_risk_features", ["fiscal_year"])
+    sinks.replace_table(p.train_rows, "ml", "margin_risk_training")
+    sinks.replace_table(p.labelled, "ml", "margin_risk_scoring")
+    return sinks.read_back(spark, "ml", "margin_risk_features").select(*p.labelled.columns)
+
+
+# model ---------------------------------------------------------------------------
+
+def train_logistic(spark, base):
+    p = pipeline(spark, base)
+    p.logistic.write().overwrite().save(p.model_dir("candidates", "logistic_regression"))
+    return model.coefficient_table(p.logistic, p.names, spark)
+
+
+def train_random_forest(spark, base):
+    p = pipeline(spark, base)
+    p.random_forest.write().overwrite().save(p.model_dir("candidates", "random_forest"))
+    return p.probabilities("random_forest", p.labelled).select(
+        "fiscal_year", "store_id", "category", "probability")
+
+
+def train_gradient_boosting(spark, base):
+    p = pipeline(spark, base)
+    p.gradient_boosting.write().overwrite().save(p.model_dir("candidates", "gradient_boosting"))
+    return p.probabilities("gradient_boosting", p.labelled).select(
+        "fiscal_year", "store_id", "category", "probability")
+
+
+def train_margin_risk_model(spark, base):
+    results = pipeline(spark, base).train_and_save()
+    return spark.createDataFrame(
+        [(r["model"], float(r["threshold"]), float(r["accuracy"]), float(r["precision"]),
+          float(r["recall"]), float(r["f1"]), float(r["roc_auc"]), bool(r["selected"]))
+         for r in results],
+        "model string, threshold double, accuracy double, precision double, recall double, "
+        "f1 double, roc_auc double, selected boolean")
+
+
+def score_margin_risk(spark, base):
+    p = pipeline(spark, base)
+    sinks.replace_table(p.predictions, "ml", "margin_risk_predictions", ["fiscal_year"])
+    return sinks.read_back(spark, "ml", "margin_risk_predictions").select(
+        *p.predictions.columns)
+
+
+def standin_pairs(spark, base, score: str = "margin_risk_rate"):
+    """FY2024 labelled rows scored by one feature clipped to [0, 1]."""
+    p = pipeline(spark, base)
+    rows = p.labelled.filter((F.col("fiscal_year") == TEST_YEAR)
+                             & F.col("high_margin_risk_next_year").isNotNull())
+    return rows.select(model.clipped_score(score).alias("score"),
+                       F.col("high_margin_risk_next_year").alias("label"))
+
+
+def precision_recall_curve(spark, base):
+    return model.precision_recall_curve(standin_pairs(spark, base))
+
+
+def choose_threshold(spark, base):
+    r = model.choose_threshold(model.precision_recall_curve(standin_pairs(spark, base)))
+    return spark.createDataFrame([(r["threshold"], r["precision"], r["recall"], r["f1"],
+                                   r["floor_met"])],
+                                 "threshold double, precision double, recall double, f1 double, "
+                                 "floor_met boolean")
+
+
+def evaluate_classifier(spark, base):
+    pairs = standin_pairs(spark, base)
+    t = model.choose_threshold(model.precision_recall_curve(pairs))["threshold"]
+    m = model.evaluate_classifier(pairs, t)
+    return spark.createDataFrame(
+        [(m["threshold"], m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"],
+          m["tn"], m["fp"], m["fn"], m["tp"])],
+        "threshold double, accuracy double, precision double, recall double, f1 double, "
+        "roc_auc double, tn bigint, fp bigint, fn bigint, tp bigint")
+
+
+# Stand-in candidates: single features used as scores, to test model selection.
+STANDIN_CANDIDATES = ("margin_risk_rate", "markdown_loss_rate", "refund_rate_value")
+
+
+def select_model(spark, base):
+    results = []
+    for name in STANDIN_CANDIDATES:
+        pairs = standin_pairs(spark, base, name)
+        t = model.choose_threshold(model.precision_recall_curve(pairs))["threshold"]
+        results.append({"candidate": name, **model.evaluate_classifier(pairs, t)})
+    best = model.select_model(results)
+    return spark.createDataFrame(
+        [(r["candidate"], r["threshold"], r["precision"], r["recall"], r["f1"], r["roc_auc"],
+          i == best) for i, r in enumerate(results)],
+        "candidate string, threshold double, precision double, recall double, f1 double, "
+        "roc_auc double, selected boolean")
+
+
+def score_risk(spark, base):
+    return model.standin_scores(pipeline(spark, base).features)
+
+
+def risk_bands(spark, base):
+    return score_risk(spark, base).select(
+        "fiscal_year", "store_id", "category", "risk_probability",
+        F.col("predicted_risk_band").alias("band"))
+
+
+def check_key_alignment(spark, base):
+    p = pipeline(spark, base)
+    keys = ["fiscal_year", "store_id", "category"]
+    feats = p.features.select(*keys)
+    preds = model.standin_scores(p.features).select(*keys)
+    out = (feats.exceptAll(preds).select(F.lit("missing_in_predictions").alias("side"), *keys)
+           .unionByName(preds.exceptAll(feats)
+                        .select(F.lit("missing_in_features").alias("side"), *keys)))
+    return quality.require_empty(out, "check_key_alignment")
+
+
+# explanations ------------------------------------------------------------------
+
+def linear_shap(spark, base):
+    return pipeline(spark, base).shap_long
+
+
+def feature_importance(spark, base):
+    return explain.feature_importance(pipeline(spark, base).shap_long)
+
+
+def top_drivers(spark, base):
+    return pipeline(spark, base).drivers
+
+
+def feature_labels(spark, base):
+    return explain.feature_labels(pipeline(spark, base).names, spark)
+
+
+def recommend_actions(spark, base):
+    e = pipeline(spark, base).explained(score_risk(spark, base))
+    return e.select("fiscal_year", "store_id", "category", "top_driver_1", "top_driver_2",
+                    "top_driver_3", "recommended_action")
+
+
+def explained_predictions(spark, base):
+    return pipeline(spark, base).explained()
+
+
+def explain_margin_risk(spark, base):
+    """Attributions, importance and drivers are written; the explained predictions are returned."""
+    p = pipeline(spark, base)
+    sinks.replace_table(p.shap_long, "ml", "margin_risk_shap_values", ["fiscal_year"])
+    sinks.replace_table(explain.feature_importance(p.shap_long), "ml",
+                        "margin_risk_feature_importance")
+    sinks.replace_table(p.explained(), "ml", "margin_risk_explained_predictions")
+    return sinks.read_back(spark, "ml", "margin_risk_explained_predictions")
+
+
+def publish_ml_outputs(spark, base):
+    return pipeline(spark, base).publish()
+
+
+def export_ml_files(spark, base):
+    """Header CSV folders of the feature, training, scoring, prediction and driver sets."""
+    p = pipeline(spark, base)
+    sets = {"features": p.labelled, "training": p.train_rows, "scoring": p.labelled,
+            "predictions": p.predictions, "drivers": p.explained()}
+    rows = []
+    for name, df in sets.items():
+        path = sinks.export_csv(df, "exports", f"margin_risk_{name}")
+        rows.append((name, path))
+    paths = spark.createDataFrame(rows, "file_set string, path string")
+    counts = None
+    for name, _ in rows:
+        c = spark.read.option("header", True).csv(output_path(
+            spark, "exports", f"margin_risk_{name}")).agg(F.count(F.lit(1)).alias("row_count")) \
+            .select(F.lit(name).alias("file_set"), "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    return paths.join(counts, "file_set")
+
+
+def prediction_summary(spark, base):
+    p = pipeline(spark, base)
+    return explain.prediction_summary(score_risk(spark, base), p.labels)
+
+
+def risk_exposure(spark, base):
+    p = pipeline(spark, base)
+    return explain.risk_exposure(model.standin_scores(p.features), p.features)
+
+
+def risk_worklist(spark, base, year: int = TEST_YEAR, mode: str = "near_threshold",
+                  category: str | None = None, band: str | None = None):
+    return explain.risk_worklist(score_risk(spark, base), year, mode, category, band)
+
+
+def priority_ranking(spark, base):
+    return explain.priority_ranking(pipeline(spark, base).features)
+
+
+# what-if scenarios ---------------------------------------------------------------
+
+def apply_scenarios(spark, base):
+    return scenarios.apply_scenarios(pipeline(spark, base).features)
+
+
+def score_scenarios(spark, base):
+    return scenarios.score_scenarios(scenarios.scenario_rows(pipeline(spark, base).features))
+
+
+def changed_levers(spark, base):
+    return scenarios.changed_levers(scenarios.scenario_rows(pipeline(spark, base).features))
+
+
+def scenario_contributions(spark, base):
+    return scenarios.scenario_contributions(
+        scenarios.scenario_rows(pipeline(spark, base).features))
+
+
+def lever_ranges(spark, base):
+    p = pipeline(spark, base)
+    return scenarios.lever_ranges(p.features, scenarios.scenario_rows(p.features))
+
+
+def scenario_reports(spark, base):
+    p = pipeline(spark, base)
+    rows = scenarios.scenario_rows(p.features)
+    return scenarios.scenario_reports(scenarios.score_scenarios(rows),
+                                      scenarios.changed_levers(rows), p.features)
+
+
+def what_if_batch(spark, base):
+    """Every row under every preset, re-scored by the fitted logistic model."""
+    p = pipeline(spark, base)
+    rows = scenarios.scenario_rows(p.features)
+    coefs = p.coefficients()
+    enc = p.encoder
+    z_before, z_after = F.lit(float(p.logistic.intercept)), F.lit(float(p.logistic.intercept))
+    feats = p.features.select(*[c for c in p.features.columns
+                                if c not in scenarios.LEVERS or c in features.KEYS])
+    joined = join_same_keys(rows, feats, list(features.KEYS), "left")
+    for name, col in zip(enc.encoded_names, enc.columns(scale=True)):
+        base_col = name.split("=")[0]
+        if base_col in scenarios.LEVERS:
+            med, mean, sd = enc.medians[name], enc.means[name], enc.scales[name]
+            zb = (F.coalesce(F.col(f"b_{name}"), F.lit(med)) - mean) / sd
+            za = (F.coalesce(F.col(f"a_{name}"), F.lit(med)) - mean) / sd
+        else:
+            zb = za = col
+        z_before = z_before + F.lit(coefs[name]) * zb
+        z_after = z_after + F.lit(coefs[name]) * za
+    threshold = p.logistic_threshold()
+    scored = scenarios.score_scenarios(joined, threshold, sigmoid(z_before), sigmoid(z_after))
+    reports = scenarios.scenario_reports(scored, scenarios.changed_levers(rows), p.features)
+    return join_same_keys(scored, reports.drop("scenario_type"), [*features.KEYS, "scenario"],
+                          "left")
