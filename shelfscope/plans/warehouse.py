@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscope.operators import enrich, marts, staging
 from shelfscope.sources.tables import Tables
@@ -108,3 +109,199 @@ class Warehouse:
         if name not in self.MART_NAMES:
             raise KeyError(name)
         return getattr(self, name)
+
+
+# building and checking the whole graph ------------------------------------------
+
+STAGING_MODELS = ("fiscal_calendar", "stg_stores", "stg_products", "stg_suppliers",
+                  "stg_promotions", "stg_sales", "stg_returns", "stg_shrink_events",
+                  "stg_purchase_orders", "stg_shipments", "stg_inventory_snapshots")
+ENRICHED_MODELS = ("int_sales_enriched", "int_returns_enriched", "int_shrink_enriched",
+                   "int_inventory_enriched", "int_fulfillment_enriched")
+
+
+def staging_models(t: Tables) -> dict[str, DataFrame]:
+    return {
+        "fiscal_calendar": staging.fiscal_calendar(t.dim_calendar),
+        "stg_stores": staging.stg_stores(t.dim_store),
+        "stg_products": staging.stg_products(t.dim_product),
+        "stg_suppliers": staging.stg_suppliers(t.dim_supplier),
+        "stg_promotions": staging.stg_promotions(t.dim_promotion),
+        "stg_sales": staging.stg_sales(t.fact_sales),
+        "stg_returns": staging.stg_returns(t.fact_return),
+        "stg_shrink_events": staging.stg_shrink_events(t.fact_shrink_event),
+        "stg_purchase_orders": staging.stg_purchase_orders(t.fact_purchase_order),
+        "stg_shipments": staging.stg_shipments(t.fact_shipment),
+        "stg_inventory_snapshots": staging.stg_inventory_snapshots(t.fact_inventory_snapshot),
+    }
+
+
+def build_models(spark, base: str) -> dict[str, DataFrame]:
+    """Publish staging as views, then enriched facts, then marts, in dependency order.
+
+    Enriched facts are written first and the marts are computed from the
+    written tables, so each layer reads the one before it as stored. Marts are
+    partitioned by ``fiscal_year``. Returns every model as stored.
+    """
+    from shelfscope.sources import sinks
+    t = Tables(spark, base)
+    w = Warehouse(t)
+    out: dict[str, DataFrame] = {}
+    for name, df in staging_models(t).items():
+        out[name] = sinks.publish_view(df, name)
+    for name in ENRICHED_MODELS:
+        sinks.replace_table(getattr(w, name), "enriched", name)
+        out[name] = sinks.read_back(spark, "enriched", name)
+    sales, returns, shrink = (out["int_sales_enriched"], out["int_returns_enriched"],
+                              out["int_shrink_enriched"])
+    names = enrich.fixed_dim(t.dim_supplier.select("supplier_id", "supplier_name"))
+    delivered = enrich.dated_by_delivery(
+        out["int_fulfillment_enriched"].join(names, "supplier_id", "left"), t.dim_calendar)
+    built = {
+        "mart_store_category_profitability": marts.mart_store_category_profitability(
+            sales, returns, shrink),
+        "mart_executive_summary": marts.mart_executive_summary(
+            sales, returns, shrink, out["int_inventory_enriched"], delivered),
+        "mart_return_shrink_leakage": marts.mart_return_shrink_leakage(sales, returns, shrink),
+        "mart_inventory_health": marts.mart_inventory_health(out["int_inventory_enriched"]),
+        "mart_fulfillment_reliability": marts.mart_fulfillment_reliability(delivered),
+        "mart_supplier_performance": marts.mart_supplier_performance(delivered),
+    }
+    for name, df in built.items():
+        sinks.replace_table(df, "marts", name, ["fiscal_year"])
+        out[name] = sinks.read_back(spark, "marts", name)
+    return out
+
+
+def run_warehouse_models(spark, base: str) -> DataFrame:
+    """Build every model and report its row count."""
+    models = build_models(spark, base)
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+               .select(F.lit(name).alias("model_name"), "row_count")
+             for name, df in models.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Declared data tests per layer: (model, test, column, argument).
+MART_KEYS = {
+    "mart_store_category_profitability": ("store_id",),
+    "mart_executive_summary": ("fiscal_year", "fiscal_quarter"),
+    "mart_return_shrink_leakage": ("fiscal_year", "fiscal_quarter"),
+    "mart_inventory_health": ("date_id",),
+    "mart_fulfillment_reliability": ("fiscal_year", "fiscal_week"),
+    "mart_supplier_performance": ("supplier_id", "fiscal_year", "fiscal_quarter"),
+}
+
+
+def declared_tests() -> list[tuple[str, str, str, str, object]]:
+    from shelfscope.operators.quality import ACCEPTED_VALUES, RELATIONSHIPS, CATEGORIES
+    from shelfscope.sources.tables import PRIMARY_KEYS, RAW_TABLES
+    tests = []
+    for table in RAW_TABLES:
+        key = PRIMARY_KEYS[table]
+        tests += [("source", table, "not_null", key, None), ("source", table, "unique", key, None)]
+    staged_keys = {"stg_stores": "store_id", "stg_products": "product_id",
+                   "stg_suppliers": "supplier_id", "stg_promotions": "promotion_id",
+                   "stg_shrink_events": "shrink_event_id", "stg_purchase_orders": "po_line_id",
+                   "stg_shipments": "shipment_id",
+                   "stg_inventory_snapshots": "inventory_snapshot_id", "fiscal_calendar": "date_id"}
+    for model_name, key in staged_keys.items():
+        tests += [("staging", model_name, "not_null", key, None),
+                  ("staging", model_name, "unique", key, None)]
+    for table, column, values in ACCEPTED_VALUES:
+        tests.append(("source", table, "accepted_values", column, tuple(values)))
+    for child, column, parent, key in RELATIONSHIPS:
+        tests.append(("source", child, "relationships", column, (parent, key)))
+    for model_name, key in (("int_sales_enriched", "sales_id"),
+                            ("int_returns_enriched", "return_id"),
+                            ("int_shrink_enriched", "shrink_event_id"),
+                            ("int_inventory_enriched", "inventory_snapshot_id")):
+        tests += [("enriched", model_name, "not_null", key, None),
+                  ("enriched", model_name, "unique", key, None)]
+    tests.append(("enriched", "int_fulfillment_enriched", "not_null", "shipment_id", None))
+    tests.append(("enriched", "int_inventory_enriched", "accepted_values",
+                  "inventory_health_status", ("Stockout Risk", "Overstock Risk", "Healthy")))
+    tests.append(("enriched", "int_fulfillment_enriched", "accepted_values",
+                  "fulfillment_status", ("Delayed", "Short Shipped", "On Time / Complete")))
+    for model_name, cols in MART_KEYS.items():
+        tests += [("mart", model_name, "not_null", c, None) for c in cols]
+    tests.append(("mart", "mart_supplier_performance", "accepted_values",
+                  "supplier_performance_status",
+                  ("High Delay Concern", "Moderate Delay Concern", "Reliable")))
+    tests.append(("mart", "mart_return_shrink_leakage", "accepted_values", "category",
+                  tuple(CATEGORIES)))
+    return tests
+
+
+def run_declared_data_tests(spark, base: str) -> DataFrame:
+    """Run every declared test; one row per test with its failing-row count."""
+    t = Tables(spark, base)
+    w = Warehouse(t)
+    models = dict(staging_models(t))
+    for name in ENRICHED_MODELS + Warehouse.MART_NAMES:
+        models[name] = getattr(w, name)
+    parts = []
+    for layer, model_name, test, column, arg in declared_tests():
+        df = t[model_name] if layer == "source" else models[model_name]
+        c = F.col(column)
+        if test == "not_null":
+            bad = df.agg(F.count_if(c.isNull()).alias("failures"))
+        elif test == "unique":
+            bad = (df.filter(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
+                     .filter(F.col("n") > 1).agg(F.count(F.lit(1)).alias("failures")))
+        elif test == "accepted_values":
+            bad = df.agg(F.count_if(c.isNotNull() & ~c.isin(list(arg))).alias("failures"))
+        else:
+            from shelfscope.operators.quality import orphans
+            parent, key = arg
+            bad = orphans(df.select(column), column, t[parent], key) \
+                .agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(bad.select(F.lit(layer).alias("layer"), F.lit(model_name).alias("model"),
+                                F.lit(test).alias("test"), F.lit(column).alias("column_name"),
+                                F.col("failures").cast("bigint").alias("failures")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
+def validate_marts_report(spark, base: str) -> DataFrame:
+    """The mart validation report as long rows: section, item, metric, value.
+
+    Sections: row counts, mart-to-enriched reconciliation, rate bounds and the
+    annual, category-leakage, supplier-risk and inventory-risk trend tables.
+    """
+    from shelfscope.operators import quality, reports
+    t = Tables(spark, base)
+    w = Warehouse(t)
+    marts_by_name = {m: w.mart(m) for m in Warehouse.MART_NAMES}
+
+    def long(df: DataFrame, section: str, item_cols: list[str]) -> DataFrame:
+        item = F.concat_ws(" / ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
+                                    for c in item_cols])
+        metrics = [c for c in df.columns if c not in item_cols]
+        cast = df.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in metrics])
+        return cast.unpivot("item", metrics, "metric", "value") \
+                   .select(F.lit(section).alias("section"), "item", "metric", "value")
+
+    sections = [
+        long(quality.table_row_counts(t, marts_by_name), "row_counts", ["table_name"]),
+        long(quality.reconcile_marts(w.mart_store_category_profitability, w.sales_enriched,
+                                     w.returns_enriched, w.int_shrink_enriched),
+             "reconciliation", ["measure"]),
+        long(quality.check_rate_bounds(marts_by_name), "rate_bounds", ["mart_name", "rate_name"]),
+        long(reports.annual_trend(w.mart_executive_summary), "annual_trend", ["fiscal_year"]),
+        long(reports.category_leakage_ranking(w.mart_return_shrink_leakage),
+             "category_leakage", ["fiscal_year", "category"]),
+        long(reports.supplier_risk_summary(w.mart_supplier_performance), "supplier_risk",
+             ["delay_risk_level"]),
+        long(reports.inventory_risk_summary(w.mart_inventory_health), "inventory_risk",
+             ["fiscal_year", "category"]),
+    ]
+    out = sections[0]
+    for s in sections[1:]:
+        out = out.unionByName(s)
+    return out

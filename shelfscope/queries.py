@@ -15,7 +15,8 @@ from shelfscope.operators import (inventory, pricing, propensity, quality, reple
                                   staging)
 from shelfscope.operators.current import current_sales_lines, distinct_returns
 from shelfscope.session import output_path
-from shelfscope.sources import sinks
+from shelfscope.plans import warehouse as wh
+from shelfscope.sources import loading, sinks
 from shelfscope.functions.columns import join_same_keys, sigmoid
 from shelfscope.plans import explain, features, model, scenarios
 from shelfscope.plans.pipeline import TEST_YEAR, MarginRiskPipeline
@@ -631,3 +632,45 @@ def what_if_batch(spark, base):
     reports = scenarios.scenario_reports(scored, scenarios.changed_levers(rows), p.features)
     return join_same_keys(scored, reports.drop("scenario_type"), [*features.KEYS, "scenario"],
                           "left")
+
+
+# loading, warehouse build and validation ------------------------------------------
+
+def load_dimensions(spark, base):
+    return loading.load_dimensions(spark, base)
+
+
+def load_fact_sales(spark, base):
+    return loading.load_fact_sales(spark, base)
+
+
+def load_fact_returns(spark, base):
+    return loading.load_fact_returns(spark, base)
+
+
+def load_fact_shrink_events(spark, base):
+    return loading.load_fact_shrink_events(spark, base)
+
+
+def load_purchase_orders_shipments(spark, base):
+    return loading.load_purchase_orders_shipments(spark, base)
+
+
+def load_inventory_snapshots(spark, base):
+    return loading.load_inventory_snapshots(spark, base)
+
+
+def reload_dim_store(spark, base):
+    return loading.reload_dim_store(spark, base)
+
+
+def run_warehouse_models(spark, base):
+    return wh.run_warehouse_models(spark, base)
+
+
+def run_declared_data_tests(spark, base):
+    return wh.run_declared_data_tests(spark, base)
+
+
+def validate_marts_report(spark, base):
+    return wh.validate_marts_report(spark, base)
