@@ -22,6 +22,7 @@ from shelfscope.plans import explain, features, model, scenarios
 from shelfscope.plans.pipeline import TEST_YEAR, MarginRiskPipeline
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.sources.tables import Tables
+from shelfscope.streaming import sales as sales_streaming
 
 
 def warehouse(spark: SparkSession, base: str) -> Warehouse:
@@ -674,3 +675,29 @@ def run_declared_data_tests(spark, base):
 
 def validate_marts_report(spark, base):
     return wh.validate_marts_report(spark, base)
+
+
+# sales stream ---------------------------------------------------------------------
+
+def upsert_sales_lines(spark, base):
+    """Merge the sales lines into the current-lines table (latest ``created_at`` wins)."""
+    t = Tables(spark, base)
+    root = sales_streaming.stream_root(spark, "current_sales_lines", base)
+    return sales_streaming.upsert_into(spark, t.fact_sales, root).select(
+        *sales_streaming.SALES_COLUMNS)
+
+
+def stream_sales_ingest(spark, base):
+    """Run the ingest stream over the sales file until caught up; return the current lines."""
+    root = sales_streaming.stream_root(spark, "sales_ingest", base)
+    sales_streaming.run_sales_ingest(spark, base, root, pattern="fact_sales.parquet") \
+        .awaitTermination()
+    return sales_streaming.current_lines(spark, root)
+
+
+def stream_daily_store_sales(spark, base):
+    """Run the daily store totals stream until caught up; return the totals."""
+    root = sales_streaming.stream_root(spark, "daily_store_sales", base)
+    sales_streaming.run_daily_store_sales(spark, base, root, pattern="fact_sales.parquet") \
+        .awaitTermination()
+    return sales_streaming.daily_store_totals(spark, root)

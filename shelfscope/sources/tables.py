@@ -69,6 +69,11 @@ RAW_TABLES = DIMENSIONS + FACTS
 PRIMARY_KEYS = {name: ddl.split(" ", 1)[0] for name, ddl in RAW_SCHEMAS.items()}
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a raw table, from its declared schema."""
+    return [part.strip().split(" ")[0] for part in RAW_SCHEMAS[name].split(", ")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(RAW_SCHEMAS[name])
 
