@@ -59,8 +59,7 @@ she as (
 ), fe as (
     select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
            su.supplier_region, su.delay_risk_level,
-           case when su.reliability_score >= 90 then 'Reliable' when su.reliability_score >= 80 then 'Moderate'
-                else 'Unstable' end as supplier_reliability_band,
+           su.supplier_reliability_band,
            su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
            sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
            sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
@@ -72,7 +71,9 @@ she as (
                 else 'On Time / Complete' end as fulfillment_status
     from fact_shipment sh
     left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join dim_supplier su on sh.supplier_id = su.supplier_id
+    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
+                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
+      on sh.supplier_id = su.supplier_id
     left join dim_product p on sh.product_id = p.product_id
 ),
 fd as (
