@@ -56,12 +56,14 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
 
 
 def clip(value: str | Column, low: float | None = None, high: float | None = None) -> Column:
-    v = col(value)
+    """Clamp to [low, high]; NULL stays NULL (``greatest``/``least`` alone would skip it)."""
+    x = col(value)
+    v = x
     if low is not None:
         v = F.greatest(v, F.lit(low))
     if high is not None:
         v = F.least(v, F.lit(high))
-    return v
+    return F.when(x.isNotNull(), v)
 
 
 def sigmoid(logit: Column) -> Column:
@@ -97,3 +99,24 @@ def join_same_keys(left, right, keys, how: str = "inner"):
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+# Largest side that a join broadcasts on request; beyond it the planner picks a
+# shuffle join.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of a frame (from file sizes and projections)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
+    """Broadcast ``df`` only when its estimated size is within ``limit``.
+
+    Otherwise the frame is returned unhinted and the planner shuffles both
+    sides (adaptive execution may still broadcast it once its real size is
+    known).
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.columns import broadcast_if_small
 from shelfscope.session import shared_dir
 
 
@@ -72,10 +73,10 @@ def exact_percentiles_by(df: DataFrame, key: str, value: str, quantiles: Sequenc
         lookup = spark.createDataFrame([(k, p, local) for k, p, local in spans],
                                        f"k {_type_of(counted, 'k')}, pid int, local bigint")
         w = Window.partitionBy("k", "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        local = (ranged.join(F.broadcast(lookup.select("k", "pid").distinct()), ["k", "pid"])
+        local = (ranged.join(broadcast_if_small(lookup.select("k", "pid").distinct()), ["k", "pid"])
                        .withColumn("upto", F.sum("n").over(w))
                        .withColumn("since", F.col("upto") - F.col("n")))
-        hits = (local.join(F.broadcast(lookup), ["k", "pid"])
+        hits = (local.join(broadcast_if_small(lookup), ["k", "pid"])
                      .filter((F.col("since") <= F.col("local")) & (F.col("local") < F.col("upto")))
                      .select("k", "pid", "local", "v").collect())
     at = {(r["k"], offsets[(r["k"], r["pid"])] + r["local"]): r["v"] for r in hits}
@@ -127,7 +128,7 @@ def running_totals(df: DataFrame, order: Sequence[F.Column], sums: dict[str, F.C
     offsets = spark.createDataFrame([tuple([p] + [float(x) for x in rest]) for p, *rest in rows],
                                     schema)
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(F.broadcast(offsets), "_pid")
+    out = ranged.join(broadcast_if_small(offsets), "_pid")
     for n in sums:
         out = out.withColumn(n, (F.col(f"_o_{n}") + F.sum(f"_x_{n}").over(w)))
     return out.drop("_pid", *[f"_x_{n}" for n in sums], *[f"_o_{n}" for n in sums])

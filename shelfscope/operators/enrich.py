@@ -5,7 +5,8 @@ a fixed size whatever the volume of facts, so they are broadcast outright.
 Stores and products grow with the business, so they get no hint: the planner
 broadcasts them only while their measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merge joins them,
-with adaptive skew splitting for the flagship store's hot partitions.
+with adaptive skew splitting for the flagship store's hot partitions. Every
+explicit broadcast is behind a size check (:func:`broadcast_if_small`).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import days_between, ratio
+from shelfscope.functions.columns import broadcast_if_small, days_between, ratio
 from shelfscope.operators.current import current_sales_lines, distinct_returns
 from shelfscope.operators.staging import (available_units, band, fiscal_calendar,
                                           hard_stockout_flag, markdown_per_unit,
@@ -24,8 +25,12 @@ SHRINK_VALUE_BANDS = ((250, "High Value Event"), (100, "Medium Value Event"))
 
 
 def fixed_dim(df: DataFrame) -> DataFrame:
-    """Broadcast a dimension whose row count does not grow with the facts."""
-    return F.broadcast(df)
+    """Broadcast a dimension whose row count does not grow with the facts.
+
+    The size is still checked against the optimizer's estimate; an oversized
+    input falls back to a shuffle join.
+    """
+    return broadcast_if_small(df)
 
 
 def fiscal_days(calendar: DataFrame) -> DataFrame:

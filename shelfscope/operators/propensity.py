@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import clip, lookup
+from shelfscope.functions.columns import broadcast_if_small, clip, lookup
 from shelfscope.functions.fiscal import fiscal_year
 from shelfscope.operators.current import current_sales_lines
 
@@ -33,7 +33,7 @@ DELAY_BOUNDS = (0.02, 0.45)
 
 def delay_propensity(pos: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Probability that each order line ships late."""
-    rows = (pos.join(F.broadcast(suppliers.select("supplier_id", "delay_risk_level",
+    rows = (pos.join(broadcast_if_small(suppliers.select("supplier_id", "delay_risk_level",
                                                   "supplier_region", "reliability_score")),
                      "supplier_id", "left")
                .join(products.select("product_id", "category"), "product_id", "left"))
@@ -69,7 +69,7 @@ def return_propensity(sales: DataFrame, products: DataFrame, calendar: DataFrame
     rows = (current_sales_lines(sales)
             .join(products.select("product_id", "category", "return_risk_level"),
                   "product_id", "left")
-            .join(F.broadcast(calendar.select("date_id", "month")), "date_id", "left"))
+            .join(broadcast_if_small(calendar.select("date_id", "month")), "date_id", "left"))
     d = F.coalesce(F.col("discount_pct"), F.lit(0))
     discount = (F.when(d >= RETURN_DISCOUNT[0][0], RETURN_DISCOUNT[0][1])
                  .when(d >= RETURN_DISCOUNT[1][0], RETURN_DISCOUNT[1][1]).otherwise(1.0))
@@ -107,7 +107,7 @@ def shrink_propensity(sales: DataFrame, products: DataFrame, stores: DataFrame,
             .join(products.select("product_id", "category", "shrink_risk_level"),
                   "product_id", "left")
             .join(stores.select("store_id", "risk_profile"), "store_id", "left")
-            .join(F.broadcast(calendar.select("date_id", "is_holiday_season")), "date_id", "left"))
+            .join(broadcast_if_small(calendar.select("date_id", "is_holiday_season")), "date_id", "left"))
     units = F.col("sold_units")
     act = (F.when(units >= SHRINK_ACTIVITY[0][0], SHRINK_ACTIVITY[0][1])
             .when(units >= SHRINK_ACTIVITY[1][0], SHRINK_ACTIVITY[1][1]).otherwise(1.0))
@@ -161,7 +161,7 @@ def demand_index(calendar: DataFrame, stores: DataFrame) -> DataFrame:
     """
     bounds = calendar.agg(F.min("calendar_date").alias("a"),
                           F.max("calendar_date").alias("b")).first()
-    days = F.broadcast(calendar.select("date_id", "calendar_date", "month", "is_weekend"))
+    days = broadcast_if_small(calendar.select("date_id", "calendar_date", "month", "is_weekend"))
     grid = stores.select("store_id", "store_format", "fulfillment_enabled",
                          F.explode(F.sequence(F.lit(bounds["a"]), F.lit(bounds["b"])))
                          .alias("calendar_date"))

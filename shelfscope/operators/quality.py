@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import ratio
+from shelfscope.functions.columns import broadcast_if_small, ratio
 from shelfscope.sources.tables import PRIMARY_KEYS, RAW_TABLES
 
 # Declared value lists.
@@ -184,7 +184,7 @@ def _with_found(df: DataFrame, column: str, parent: DataFrame, key: str, flag: s
     keys = parent.select(F.col(key).alias(f"_{flag}")).distinct() \
                  .withColumn(flag, F.lit(True))
     if broadcast:
-        keys = F.broadcast(keys)
+        keys = broadcast_if_small(keys)
     return df.join(keys, df[column] == keys[f"_{flag}"], "left").drop(f"_{flag}")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import lookup
+from shelfscope.functions.columns import broadcast_if_small, lookup
 from shelfscope.functions.fiscal import CALENDAR_END, CALENDAR_START
 from shelfscope.operators.current import current_sales_lines
 
@@ -22,7 +22,7 @@ DEFAULT_PACK = 4
 
 def weekly_demand(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Units per store, product, ISO year and ISO week, with first sale day and holiday flag."""
-    days = F.broadcast(calendar.select("date_id", F.col("calendar_date").alias("day"),
+    days = broadcast_if_small(calendar.select("date_id", F.col("calendar_date").alias("day"),
                                        "is_holiday_season"))
     lines = (current_sales_lines(sales)
              .filter(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
@@ -53,7 +53,7 @@ def replenishment_plan(demand: DataFrame, pos: DataFrame, suppliers: DataFrame,
     cadence = lookup("category", ORDER_CADENCE_WEEKS, DEFAULT_CADENCE)
     pack = lookup("category", PACK_SIZE, DEFAULT_PACK)
     due = demand.filter(F.pmod(F.col("iso_week"), cadence) == 0)
-    lead = F.broadcast(suppliers.select("supplier_id", "average_lead_time_days"))
+    lead = broadcast_if_small(suppliers.select("supplier_id", "average_lead_time_days"))
     rows = due.join(main_supplier(pos), "product_id", "left").join(lead, "supplier_id", "left")
     need = F.ceil(F.greatest(F.col("units"), F.lit(1)) * F.lit(cover))
     order_date = F.greatest(F.col("first_sale_date"), F.lit(start))

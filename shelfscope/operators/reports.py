@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import ratio, true_count
+from shelfscope.functions.columns import broadcast_if_small, ratio, true_count
 from shelfscope.functions.stats import exact_percentiles
 from shelfscope.operators.marts import attach
 
@@ -199,7 +199,7 @@ def order_status_breakdown(pos: DataFrame) -> DataFrame:
 
 def shipment_delay_by_supplier_risk(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Delay rate and mean delay per declared supplier delay-risk level."""
-    rows = shipments.join(F.broadcast(suppliers.select("supplier_id", "delay_risk_level")),
+    rows = shipments.join(broadcast_if_small(suppliers.select("supplier_id", "delay_risk_level")),
                           "supplier_id", "left")
     agg = rows.groupBy("delay_risk_level").agg(
         F.count(F.lit(1)).alias("shipments"),

@@ -14,7 +14,7 @@ from shelfscope.functions.fiscal import CALENDAR_END
 from shelfscope.operators import (inventory, pricing, propensity, quality, replenishment, reports,
                                   staging)
 from shelfscope.operators.current import current_sales_lines, distinct_returns
-from shelfscope.session import output_path
+from shelfscope.session import output_path, shared_dir
 from shelfscope.plans import warehouse as wh
 from shelfscope.sources import loading, sinks
 from shelfscope.functions.columns import join_same_keys, sigmoid
@@ -296,16 +296,21 @@ def stock_policy(spark, base):
 
 
 def inventory_ledger(spark, base):
-    """The rebuilt weekly ledger; also written as a snapshot table with one id per row."""
+    """The rebuilt weekly ledger, written as a snapshot table with one id per row.
+
+    The movements feed both the stock policy and the ledger, so they are
+    checkpointed once instead of being computed from the four facts twice.
+    """
     t = Tables(spark, base)
-    movements = weekly_movements(spark, base)
+    anchor = inventory.calendar_anchor(t.dim_calendar)
+    shared_dir(spark)
+    movements = inventory.weekly_movements(t.fact_sales, t.fact_return, t.fact_shrink_event,
+                                           t.fact_shipment, t.dim_calendar, anchor).checkpoint()
     ledger = inventory.inventory_ledger(inventory.stock_policy(movements, t.dim_product),
-                                        movements, inventory.week_calendar(t.dim_calendar),
+                                        movements, inventory.week_calendar(t.dim_calendar, anchor),
                                         t.dim_product)
-    sinks.replace_table(ledger, "ledger", "inventory_ledger")
-    stored = sinks.read_back(spark, "ledger", "inventory_ledger")
-    sinks.replace_table(inventory.snapshot_rows(stored), "raw", "fact_inventory_snapshot_rebuilt")
-    return stored
+    sinks.replace_table(inventory.with_snapshot_id(ledger), "ledger", "inventory_ledger")
+    return sinks.read_back(spark, "ledger", "inventory_ledger").select(*ledger.columns)
 
 
 def weekly_demand(spark, base):
