@@ -74,6 +74,21 @@ def int_sales_enriched(sales, calendar, stores, products, promotions) -> DataFra
         *INT_SALES_COLUMNS)
 
 
+def returns_by_period(returns: DataFrame, calendar: DataFrame, stores: DataFrame,
+                      products: DataFrame) -> DataFrame:
+    """Distinct returns with the return's period, store and product, without the sale.
+
+    What the marts aggregate; skipping the join to the original sale saves a
+    shuffle of the whole sales table.
+    """
+    days = fiscal_days(calendar).select("date_id", "fiscal_year", "fiscal_quarter")
+    return (distinct_returns(returns)
+            .join(days, "date_id", "left")
+            .join(stores.select("store_id", "region"), "store_id", "left")
+            .join(products.select("product_id", "category"), "product_id", "left")
+            .withColumn("return_loss_flag", return_loss_flag()))
+
+
 def returns_enriched(returns: DataFrame, sales: DataFrame, calendar: DataFrame,
                      stores: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct returns with the return's period, store, product and original sale."""

@@ -42,6 +42,12 @@ class Warehouse:
         return enrich.returns_enriched(t.fact_return, t.fact_sales, t.dim_calendar,
                                        t.dim_store, t.dim_product)
 
+    @cached_property
+    def returns_by_period(self) -> DataFrame:
+        t = self.t
+        return enrich.returns_by_period(t.fact_return, t.dim_calendar, t.dim_store,
+                                        t.dim_product)
+
     @cached_property
     def int_returns_enriched(self) -> DataFrame:
         return self.returns_enriched.select(*enrich.INT_RETURNS_COLUMNS)
@@ -76,18 +82,18 @@ class Warehouse:
     @cached_property
     def mart_store_category_profitability(self) -> DataFrame:
         return marts.mart_store_category_profitability(
-            self.sales_enriched, self.returns_enriched, self.int_shrink_enriched)
+            self.sales_enriched, self.returns_by_period, self.int_shrink_enriched)
 
     @cached_property
     def mart_executive_summary(self) -> DataFrame:
         return marts.mart_executive_summary(
-            self.sales_enriched, self.returns_enriched, self.int_shrink_enriched,
+            self.sales_enriched, self.returns_by_period, self.int_shrink_enriched,
             self.int_inventory_enriched, self.delivered_fulfillment)
 
     @cached_property
     def mart_return_shrink_leakage(self) -> DataFrame:
         return marts.mart_return_shrink_leakage(
-            self.sales_enriched, self.returns_enriched, self.int_shrink_enriched)
+            self.sales_enriched, self.returns_by_period, self.int_shrink_enriched)
 
     @cached_property
     def mart_inventory_health(self) -> DataFrame:
@@ -290,7 +296,7 @@ def validate_marts_report(spark, base: str) -> DataFrame:
     sections = [
         long(quality.table_row_counts(t, marts_by_name), "row_counts", ["table_name"]),
         long(quality.reconcile_marts(w.mart_store_category_profitability, w.sales_enriched,
-                                     w.returns_enriched, w.int_shrink_enriched),
+                                     w.returns_by_period, w.int_shrink_enriched),
              "reconciliation", ["measure"]),
         long(quality.check_rate_bounds(marts_by_name), "rate_bounds", ["mart_name", "rate_name"]),
         long(reports.annual_trend(w.mart_executive_summary), "annual_trend", ["fiscal_year"]),

@@ -248,7 +248,7 @@ def reconcile_inventory(spark, base):
 def reconcile_marts(spark, base):
     w = warehouse(spark, base)
     return quality.reconcile_marts(w.mart_store_category_profitability, w.sales_enriched,
-                                   w.returns_enriched, w.int_shrink_enriched)
+                                   w.returns_by_period, w.int_shrink_enriched)
 
 
 def table_row_counts(spark, base):
