@@ -10,6 +10,7 @@ under the shared folder too.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from functools import cached_property
 
@@ -31,6 +32,7 @@ class MarginRiskPipeline:
     def __init__(self, spark: SparkSession, base: str, train_year: int = TRAIN_YEAR,
                  test_year: int = TEST_YEAR):
         self.spark = spark
+        self.base = base
         self.w = Warehouse(Tables(spark, base))
         self.train_year = train_year
         self.test_year = test_year
@@ -146,7 +148,9 @@ class MarginRiskPipeline:
         return mdl.choose_threshold(mdl.precision_recall_curve(pairs))["threshold"]
 
     def model_dir(self, *parts: str) -> str:
-        return output_path(self.spark, "models", "margin_risk", *parts)
+        """Model artefacts of this input folder (models fitted on other data are not reused)."""
+        tag = hashlib.sha1(self.base.encode()).hexdigest()[:12]
+        return output_path(self.spark, "models", "margin_risk", tag, *parts)
 
     def train_and_save(self) -> list[dict]:
         """Fit the three candidates, tune thresholds on the test year and save the chosen one."""

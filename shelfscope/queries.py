@@ -313,6 +313,13 @@ def inventory_ledger(spark, base):
     return sinks.read_back(spark, "ledger", "inventory_ledger").select(*ledger.columns)
 
 
+def inventory_ledger_reconciliation(spark, base):
+    """Rebuilt ledger against the stored snapshots per store, product and week."""
+    t = Tables(spark, base)
+    return inventory.ledger_against_snapshots(inventory_ledger(spark, base),
+                                              t.fact_inventory_snapshot)
+
+
 def weekly_demand(spark, base):
     t = Tables(spark, base)
     return replenishment.weekly_demand(t.fact_sales, t.dim_calendar, t.dim_product)
