@@ -59,6 +59,14 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input") -> DataFrame:
+    """Fail with the list of missing columns; otherwise pass ``df`` through."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} is missing columns: {', '.join(missing)}")
+    return df
+
+
 def require_empty(df: DataFrame, what: str) -> DataFrame:
     """Fail the run when a check returns any row; otherwise pass ``df`` through."""
     bad = df.limit(5).collect()

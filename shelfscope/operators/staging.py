@@ -141,3 +141,21 @@ def stg_inventory_snapshots(inventory: DataFrame) -> DataFrame:
         available_units().alias("available_inventory_units"),
         sell_through().alias("sell_through_rate"),
         hard_stockout_flag().alias("hard_stockout_flag"))
+
+
+def build_calendar(spark, start, end) -> DataFrame:
+    """One row per day from ``start`` to ``end``: the calendar dimension.
+
+    ``week_of_year`` is the ISO week, ``day_of_week`` runs Monday = 1 to
+    Sunday = 7, and November and December are the holiday season.
+    """
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end)))
+                                 .alias("calendar_date"))
+    d = F.col("calendar_date")
+    dow = (F.weekday(d) + 1).cast("int")
+    return days.select(
+        F.date_format(d, "yyyyMMdd").cast("bigint").alias("date_id"), d,
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"), F.weekofyear(d).alias("week_of_year"),
+        dow.alias("day_of_week"), F.date_format(d, "EEEE").alias("day_name"),
+        (dow >= 6).alias("is_weekend"), F.month(d).isin(11, 12).alias("is_holiday_season"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import join_same_keys, ratio, ratio_or_zero
 from shelfscope.functions.stats import exact_percentiles
 from shelfscope.operators.marts import attach
+from shelfscope.operators.quality import require_columns
 
 KEYS = ("fiscal_year", "store_id", "category")
 ID_COLUMNS = ("fiscal_year", "store_id", "store_name")
@@ -81,6 +82,9 @@ def supplier_features(supplier_mart: DataFrame) -> DataFrame:
 def margin_risk_features(profitability: DataFrame, inventory: DataFrame, fulfillment: DataFrame,
                          supplier: DataFrame) -> DataFrame:
     """Feature rows for store-category-years with positive net revenue."""
+    require_columns(profitability, ("fiscal_year", "store_id", "store_name", "region",
+                                    "store_format", "category") + PROFITABILITY_MEASURES,
+                    "profitability mart")
     base = profitability.filter(F.col("net_sales_revenue") > 0).select(
         "fiscal_year", "store_id", "store_name", "region", "store_format", "category",
         *[F.col(c).cast("double").alias(c) for c in PROFITABILITY_MEASURES])

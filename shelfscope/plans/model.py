@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import clip, sigmoid
 from shelfscope.functions.stats import exact_percentiles_by, running_totals
+from shelfscope.operators.quality import require_columns
 from shelfscope.plans.features import CATEGORICAL, KEYS, LABEL, NUMERIC
 
 PRECISION_FLOOR = 0.55
@@ -74,6 +75,7 @@ class Encoder:
 def fit_encoder(train: DataFrame, numeric=NUMERIC, categorical=CATEGORICAL) -> Encoder:
     """Medians, means, population deviations, modes and levels from the training rows."""
     numeric, categorical = list(numeric), list(categorical)
+    require_columns(train, numeric + categorical + [LABEL], "training rows")
     stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in numeric)
     long = train.selectExpr(f"stack({len(numeric)}, {stack}) as (feature, value)")
     medians = {k: v[0] for k, v in exact_percentiles_by(long, "feature", "value", [0.5]).items()}

@@ -204,3 +204,21 @@ def test_custom_scenario_changes_nothing(spark):
     assert scored["Custom"].scenario_type == "Stable scenario"
     assert scored["Operational stress test"].scenario_type == "Stress scenario"
     assert scored["Leakage reduction"].delta < 0
+
+
+def test_calendar_builder_round_trips_the_stored_calendar(spark):
+    import os
+    from tests.oracle import data_dir
+    stored = spark.read.parquet(os.path.join(data_dir("sf0.01"), "dim_calendar.parquet"))
+    span = stored.agg(F.min("calendar_date").alias("a"), F.max("calendar_date").alias("b")).first()
+    built = staging.build_calendar(spark, span["a"], span["b"])
+    cols = stored.columns
+    assert built.select(*cols).exceptAll(stored.select(*cols)).count() == 0
+    assert stored.select(*cols).exceptAll(built.select(*cols)).count() == 0
+
+
+def test_missing_columns_are_named(spark):
+    from shelfscope.operators.quality import require_columns
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(ValueError, match="b, c"):
+        require_columns(df, ["a", "b", "c"])
