@@ -83,3 +83,4 @@ g as (
 )
 select *, cast(dense_rank() over (partition by fiscal_year order by leakage_rate desc nulls last) as integer) as leakage_rank
 from g
+order by fiscal_year asc nulls first, leakage_rank, category asc nulls first

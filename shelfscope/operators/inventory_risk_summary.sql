@@ -62,3 +62,4 @@ select fiscal_year, category, cast(sum(snapshot_count) as bigint) as snapshot_co
        cast(sum(sold_units) as bigint) as sold_units,
        cast(sum(ending_inventory_units) as bigint) as ending_inventory_units
 from m group by all
+order by fiscal_year asc nulls last, overstock_rate desc nulls last, category asc nulls first

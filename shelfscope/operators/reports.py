@@ -85,7 +85,8 @@ def category_leakage_ranking(leakage: DataFrame) -> DataFrame:
         _money("shrink_value", "decimal(32,2)"),
         _money("return_shrink_leakage_value", "decimal(33,2)"), "leakage_rate",
         F.dense_rank().over(w).alias("leakage_rank"),
-    ).orderBy("fiscal_year", "leakage_rank", "category")
+    ).orderBy(F.col("fiscal_year").asc_nulls_first(), "leakage_rank",
+              F.col("category").asc_nulls_first())
 
 
 def supplier_risk_summary(supplier_mart: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def supplier_risk_summary(supplier_mart: DataFrame) -> DataFrame:
         "delayed_shipments",
         _rate(ratio("delayed_shipments", "shipment_count"), "weighted_delay_rate"),
         F.round("avg_delay_days", 2).alias("avg_delay_days"),
-    ).orderBy(F.col("weighted_delay_rate").desc_nulls_last())
+    ).orderBy(F.col("weighted_delay_rate").desc_nulls_last(),
+              F.col("delay_risk_level").asc_nulls_first())
 
 
 def inventory_risk_summary(inventory_mart: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def inventory_risk_summary(inventory_mart: DataFrame) -> DataFrame:
         "overstock_snapshots",
         _rate(ratio("overstock_snapshots", "snapshot_count"), "overstock_rate"),
         "sold_units", "ending_inventory_units",
-    ).orderBy(F.col("fiscal_year").asc_nulls_last(), F.col("overstock_rate").desc_nulls_last())
+    ).orderBy(F.col("fiscal_year").asc_nulls_last(), F.col("overstock_rate").desc_nulls_last(),
+              F.col("category").asc_nulls_first())
 
 
 def stacked_breakdowns(df: DataFrame, dimensions: Sequence[tuple[str, str]],
@@ -156,7 +159,8 @@ def sales_by_channel(current_lines: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("sales_lines"),
                 F.sum("quantity_sold").alias("units_sold"),
                 F.sum("net_sales_revenue").alias("net_sales_revenue"))
-            .orderBy(F.col("net_sales_revenue").desc_nulls_last(), "channel"))
+            .orderBy(F.col("net_sales_revenue").desc_nulls_last(),
+                     F.col("channel").asc_nulls_first()))
 
 
 def returns_breakdown(returns: DataFrame, products: DataFrame) -> DataFrame:
@@ -194,7 +198,7 @@ def order_status_breakdown(pos: DataFrame) -> DataFrame:
                 F.sum("ordered_units").alias("ordered_units"),
                 F.sum(F.col("ordered_units") * F.col("unit_cost")).cast("decimal(32,2)")
                 .alias("ordered_cost"))
-            .orderBy(F.col("order_lines").desc(), "order_status"))
+            .orderBy(F.col("order_lines").desc(), F.col("order_status").asc_nulls_first()))
 
 
 def shipment_delay_by_supplier_risk(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -207,7 +211,8 @@ def shipment_delay_by_supplier_risk(shipments: DataFrame, suppliers: DataFrame)
         F.avg("delay_days").alias("avg_delay_days"))
     return agg.select("delay_risk_level", "shipments", "delayed",
                       ratio("delayed", "shipments").alias("delay_rate"), "avg_delay_days") \
-              .orderBy(F.col("delay_rate").desc_nulls_last(), "delay_risk_level")
+              .orderBy(F.col("delay_rate").desc_nulls_last(),
+                       F.col("delay_risk_level").asc_nulls_first())
 
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:

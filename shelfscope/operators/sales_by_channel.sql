@@ -7,3 +7,4 @@ with cur as (
 select channel, count(*) as sales_lines, cast(sum(quantity_sold) as bigint) as units_sold,
        cast(sum(net_sales_revenue) as decimal(22,2)) as net_sales_revenue
 from cur group by channel
+order by net_sales_revenue desc nulls last, channel asc nulls first

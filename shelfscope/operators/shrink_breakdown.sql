@@ -1,4 +1,5 @@
 -- Stock-loss events, units and value by reason, category and risk levels.
+select * from (
 with e as (
     select e.*, p.category, p.shrink_risk_level as product_shrink_risk, s.risk_profile as store_risk_profile
     from fact_shrink_event e
@@ -22,3 +23,5 @@ union all
 select 'product_shrink_risk', product_shrink_risk, count(*), cast(sum(shrink_units) as bigint),
        cast(sum(estimated_shrink_value) as decimal(22,2)), count(*) filter (where investigation_flag)
 from e group by product_shrink_risk
+) b
+order by case breakdown when 'shrink_reason' then 0 when 'category' then 1 when 'store_risk_profile' then 2 when 'product_shrink_risk' then 3 end, shrink_value desc nulls last, value asc nulls first

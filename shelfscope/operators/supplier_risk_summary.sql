@@ -64,3 +64,4 @@ select delay_risk_level, count(*) as supplier_category_quarter_rows,
                   else cast(sum(delayed_shipments) as double) / sum(shipment_count) end, 4) as weighted_delay_rate,
        round(avg(avg_delay_days), 2) as avg_delay_days
 from m group by all
+order by weighted_delay_rate desc nulls last, delay_risk_level asc nulls first
