@@ -160,3 +160,26 @@ def chronological_split(labels: DataFrame, train_year: int = 2023,
         if side not in present:
             raise ValueError(f"the {side} split is empty")
     return out
+
+
+def feature_drift(features: DataFrame, train_year: int = 2023,
+                  columns=NUMERIC) -> DataFrame:
+    """Per fiscal year and numeric feature: mean, deviation and the shift from the training year.
+
+    ``standardized_shift`` is (year mean - training mean) / training population
+    deviation (NULL when that deviation is 0), so a stale model shows up as
+    features drifting away from what it was fitted on. One pass: the features
+    are unpivoted and aggregated per (feature, year).
+    """
+    cols = list(columns)
+    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
+    long = features.selectExpr("fiscal_year", f"stack({len(cols)}, {stack}) as (feature, value)")
+    stats = long.groupBy("feature", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("value").alias("non_null"),
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std_pop"))
+    base = stats.filter(F.col("fiscal_year") == train_year).select(
+        "feature", F.col("mean").alias("train_mean"), F.col("std_pop").alias("train_std"))
+    out = stats.join(base, "feature", "left")
+    return out.select(
+        "feature", "fiscal_year", "rows", "non_null", "mean", "std_pop", "train_mean",
+        ratio(F.col("mean") - F.col("train_mean"), "train_std").alias("standardized_shift"))

@@ -377,6 +377,10 @@ def next_year_label(spark, base):
     return pipeline(spark, base).labels
 
 
+def margin_risk_drift(spark, base):
+    return features.feature_drift(pipeline(spark, base).features)
+
+
 def risk_thresholds(spark, base):
     return features.risk_thresholds(pipeline(spark, base).features)
 
