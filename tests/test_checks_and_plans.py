@@ -13,7 +13,7 @@ from tests.oracle import data_dir
 ODD = "odd"
 
 
-def _checks(df):
+def _check_names(df):
     return {r["check"] for r in df.select("check").distinct().collect()}
 
 
