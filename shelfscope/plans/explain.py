@@ -162,6 +162,13 @@ def top_drivers(wide: DataFrame, names: list[str], k: int = 3) -> DataFrame:
     return out.select(*KEYS, *cols)
 
 
+def driver_actions(drivers: DataFrame, k: int = 3) -> DataFrame:
+    """Per row, the recommended action chosen from its top ``k`` driver labels."""
+    labels = [label_column(F.col(f"top_driver_{i}")) for i in range(1, k + 1)]
+    return drivers.select(*KEYS, recommend_action(F.lower(F.concat_ws(" ", *labels)))
+                          .alias("recommended_action"))
+
+
 def explained_predictions(predictions: DataFrame, drivers: DataFrame, k: int = 3) -> DataFrame:
     """Predictions with readable driver labels, effects and one recommended action."""
     labelled = drivers.select(

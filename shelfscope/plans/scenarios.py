@@ -222,10 +222,17 @@ def pct_text(value: F.Column) -> F.Column:
     return F.when(value.isNull(), "N/A").otherwise(F.format_string("%.1f%%", value * 100))
 
 
+DEFAULT_ACTION = ("Review store-category performance drivers and compare against peer "
+                  "segments.")
+
+
 def scenario_reports(scored: DataFrame, levers: DataFrame, features: DataFrame,
-                     action: F.Column | str = "Review store-category performance drivers and "
-                                              "compare against peer segments.") -> DataFrame:
-    """Narrative and one-line summary per row and scenario."""
+                     actions: DataFrame | None = None) -> DataFrame:
+    """Narrative and one-line summary per row and scenario.
+
+    ``actions`` holds a ``recommended_action`` per row (keys); rows without
+    one get the general review action.
+    """
     label = F.create_map(*[x for k, v in LEVER_LABELS.items() for x in (F.lit(k), F.lit(v))])
     order = F.create_map(*[x for i, k in enumerate(LEVERS) for x in (F.lit(k), F.lit(i))])
     first = (levers.groupBy(*KEYS, "scenario")
@@ -257,7 +264,12 @@ def scenario_reports(scored: DataFrame, levers: DataFrame, features: DataFrame,
          .otherwise("The scenario creates only a modest change in predicted margin-risk."))
     band_text = F.when(ob != nb, F.format_string("The risk band changes from %s to %s.", ob, nb)) \
                  .otherwise(F.format_string("The risk band remains %s.", nb))
-    act = F.lit(action) if isinstance(action, str) else action
+    if actions is not None:
+        rows = join_same_keys(rows, actions.select(*KEYS, "recommended_action"), list(KEYS),
+                              "left")
+        act = F.coalesce(F.col("recommended_action"), F.lit(DEFAULT_ACTION))
+    else:
+        act = F.lit(DEFAULT_ACTION)
     narrative = F.concat_ws(" ", movement, band_text, lever_text,
                             F.concat(F.lit("Recommended business review: "), act))
     summary = F.format_string("%s: %s -> %s (%s), %s of net revenue, %s margin at risk",

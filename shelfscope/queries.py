@@ -646,7 +646,8 @@ def what_if_batch(spark, base):
         z_after = z_after + F.lit(coefs[name]) * za
     threshold = p.logistic_threshold()
     scored = scenarios.score_scenarios(joined, threshold, sigmoid(z_before), sigmoid(z_after))
-    reports = scenarios.scenario_reports(scored, scenarios.changed_levers(rows), p.features)
+    reports = scenarios.scenario_reports(scored, scenarios.changed_levers(rows), p.features,
+                                         explain.driver_actions(p.drivers))
     return join_same_keys(scored, reports.drop("scenario_type"), [*features.KEYS, "scenario"],
                           "left")
 
