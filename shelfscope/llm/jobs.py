@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import exact_dedup, packing, simhash, toxicity
+from shelfscope.llm import contamination, exact_dedup, packing, pii, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(documents, table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(documents.select("doc_id", "text"), model, "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and the items those are from."""
+    found = contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places."""
+    found = pii.find_pii(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "pii")
+    usual = ("email", "ip", "card", "phone")
+    kinds = F.transform("pii", lambda s: s["kind"])
+    counts = [(F.size("pii") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in usual]
+    base = F.filter("pii", lambda s: s["kind"].isin(*usual))
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(base), 256).alias("base_sha256"),
+                        pii.span_list(F.col("pii")).alias("spans"))
