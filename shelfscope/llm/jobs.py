@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import contamination, exact_dedup, packing, pii, simhash, toxicity
+from shelfscope.llm import contamination, exact_dedup, html_text, licenses, packing, pii, simhash, toxicity, url_filter
+
+# Which hosts and paths to take or leave, where that is settled.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +57,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("pii", lambda s: s["kind"].isin(*usual))
     return found.select("doc_id", *counts, F.sha2(pii.span_list(base), 256).alias("base_sha256"),
                         pii.span_list(F.col("pii")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "text")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by its URL."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
