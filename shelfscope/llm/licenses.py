@@ -55,16 +55,17 @@ def words(text: str) -> list[str]:
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each run of lines that have a cue."""
+    """Start and end of each run of lines that have a cue or go on with a sentence that has one."""
     start = end = None
+    goes_on = False
     for line in re.finditer(r"[^\n]+", text):
-        if re.search(CUES, line[0], re.I):
-            if start is not None and line.start() == end + 1:
-                end = line.end()
-                continue
-            if start is not None:
-                yield start, end
-            start, end = line.span()
+        cue = re.search(CUES, line[0], re.I)
+        if start is not None and (line.start() != end + 1 or not (cue or goes_on)):
+            yield start, end
+            start = None
+        if cue or start is not None:
+            start, end = line.start() if start is None else start, line.end()
+            goes_on = bool(cue) and not line[0].rstrip().endswith((".", "!", "?"))
     if start is not None:
         yield start, end
 

@@ -74,7 +74,7 @@ def worst_windows(parts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray,
     return best, where
 
 
-def train(texts: list[str | None], toxic: np.ndarray, steps: int = 500, batch: int = 256,
+def train(texts: list[str | None], toxic: np.ndarray, steps: int = 250, batch: int = 256,
           rate: float = 0.5, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax by AdaGrad on the worst window of each text.
 
@@ -118,7 +118,7 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = 500, batch: i
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
-        max_chars: int = 20_000) -> ToxicityModel:
+        max_chars: int = 4_000) -> ToxicityModel:
     """Train on labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_rows`` labels take part, picked by a hash of the id, and of
