@@ -1,8 +1,7 @@
-"""Session helpers: a tuned builder and the shared output folder."""
+"""Session helpers: a tuned builder, the checkpoint folder and the output folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,7 +35,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder where jobs write tables, checkpoints and models.
+    """The folder where jobs write checkpoints.
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir``). Only a
     local-mode session without one gets a fresh temporary folder of its own;
@@ -54,16 +53,24 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, e.g. ``output_path(spark, "marts", name)``."""
-    return "/".join([shared_dir(spark), *parts])
+OUTPUT_SETTING = "spark.shelfscope.outputDir"
+
 
+def output_dir(spark: SparkSession) -> str:
+    """The folder of tables, models and stream progress, the same in every session.
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tools can open the path."""
-    return path[5:] if path.startswith("file:") else path
+    It is named by ``spark.shelfscope.outputDir``; without that, it lies in the
+    folder that ``spark.checkpoint.dir`` names (not in the one of this session,
+    which Spark makes anew below it each time). Only a local session with
+    neither setting uses a temporary folder, which later sessions won't find.
+    """
+    named = spark.conf.get(OUTPUT_SETTING, None)
+    if named:
+        return named.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{shared.rstrip('/')}/shelfscope" if shared else shared_dir(spark)
 
 
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the output folder, e.g. ``output_path(spark, "marts", name)``."""
+    return "/".join([output_dir(spark), *parts])

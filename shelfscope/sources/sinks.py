@@ -1,7 +1,7 @@
 """Writers: replace a table, publish a layer, quarantine failing rows, export CSV.
 
-Every table lives under the shared output folder (see
-:func:`shelfscope.session.shared_dir`) so it survives executor loss and can be
+Every table lives under the output folder (see
+:func:`shelfscope.session.output_dir`) so it survives executor loss and can be
 re-read by later jobs. Writes replace the whole table, so a rerun leaves the
 same result.
 """
@@ -16,7 +16,7 @@ from shelfscope.session import output_path
 
 def replace_table(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
-    """Write ``df`` as ``<shared>/<layer>/<name>``, replacing earlier contents."""
+    """Write ``df`` as ``<output>/<layer>/<name>``, replacing earlier contents."""
     path = output_path(df.sparkSession, layer, name)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
