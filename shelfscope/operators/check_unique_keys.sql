@@ -15,7 +15,7 @@ select 'fact_return' as table_name, 'return_id' as key_column, cast(return_id as
 union all
 select 'fact_shrink_event' as table_name, 'shrink_event_id' as key_column, cast(shrink_event_id as varchar) as key_value, count(*) as occurrences from fact_shrink_event where shrink_event_id is not null group by shrink_event_id having count(*) > 1
 union all
-select 'fact_purchase_order' as table_name, 'purchase_order_id' as key_column, cast(purchase_order_id as varchar) as key_value, count(*) as occurrences from fact_purchase_order where purchase_order_id is not null group by purchase_order_id having count(*) > 1
+select 'fact_purchase_order' as table_name, 'po_line_id' as key_column, cast(po_line_id as varchar) as key_value, count(*) as occurrences from fact_purchase_order where po_line_id is not null group by po_line_id having count(*) > 1
 union all
 select 'fact_shipment' as table_name, 'shipment_id' as key_column, cast(shipment_id as varchar) as key_value, count(*) as occurrences from fact_shipment where shipment_id is not null group by shipment_id having count(*) > 1
 union all

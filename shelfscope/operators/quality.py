@@ -171,10 +171,6 @@ def failing_checks(df: DataFrame, id_column: str, checks: Sequence[tuple[str, F.
     return (df.select(id_column, F.explode(F.array_compact(names)).alias("check")))
 
 
-def _exists(df: DataFrame, key: str, alias: str) -> DataFrame:
-    return df.select(F.col(key).alias(alias)).distinct().withColumn(f"{alias}_found", F.lit(True))
-
-
 def return_integrity(returns: DataFrame, current_lines: DataFrame) -> DataFrame:
     """Returns with no sale, more units than the sale, or a refund at or below zero."""
     sale = current_lines.select(F.col("sales_id").alias("_sid"),
@@ -333,7 +329,3 @@ def table_row_counts(tables, marts: dict[str, DataFrame],
     parts += [df.agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(m).alias("table_name"), "row_count") for m, df in marts.items()]
     return _union(parts).orderBy("table_name")
-
-
-def share(num: F.Column, den: F.Column) -> F.Column:
-    return ratio(num, den)

@@ -17,7 +17,6 @@ from shelfscope.functions.fiscal import (FISCAL_YEARS, fiscal_quarter_of_week, f
 STORE_SIZE_BANDS = ((170000, "Large"), (90000, "Standard"))
 PRICE_BANDS = ((100, "High Price"), (25, "Mid Price"))
 RELIABILITY_BANDS = ((90, "Reliable"), (80, "Moderate"))
-DISCOUNT_BANDS = ((0.30, "Deep Discount"), (0.15, "Moderate Discount"))
 # Return conditions that lose the goods, and shrink reasons that count as theft.
 LOSS_CONDITIONS = ("Damaged", "Unsellable")
 THEFT_REASONS = ("Theft", "Organized Retail Crime")

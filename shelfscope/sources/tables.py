@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark DDL of each raw table; the first column is the primary key.
+# Spark DDL of each raw table.
 RAW_SCHEMAS: dict[str, str] = {
     "dim_calendar": (
         "date_id BIGINT, calendar_date DATE, year INT, quarter INT, month INT, month_name STRING, "
@@ -67,6 +67,7 @@ RAW_TABLES = DIMENSIONS + FACTS
 
 # Primary key of each raw table.
 PRIMARY_KEYS = {name: ddl.split(" ", 1)[0] for name, ddl in RAW_SCHEMAS.items()}
+PRIMARY_KEYS["fact_purchase_order"] = "po_line_id"  # an order has several lines
 
 
 def column_names(name: str) -> list[str]:
