@@ -10,6 +10,7 @@ run, so a rerun leaves the same rows. Nothing is cleaned or deduplicated.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,50 @@ RAW = "raw"
 
 
 def read_raw_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """A header CSV of one raw table: declared types, empty as NULL, errors on bad values."""
+    """A CSV with a header line, by column name whatever the order, with the table's own types.
+
+    ``created_at`` may be left out; any other missing column, an unknown one or
+    a value that doesn't fit its type is an error. An empty field is NULL, a
+    quoted empty one is empty text.
+    """
     schema = StructType.fromDDL(RAW_SCHEMAS[table])
-    csv_schema = StructType([f for f in schema.fields if f.name != "created_at"])
-    return (spark.read.schema(csv_schema).option("header", True).option("mode", "FAILFAST")
-                 .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").csv(path))
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("nullValue", None).option("emptyValue", "").option("enforceSchema", False))
+    names = reader.csv(path).columns
+    wanted = [f for f in schema.fields if f.name != "created_at" or f.name in names]
+    if sorted(names) != sorted(f.name for f in wanted):
+        raise ValueError(f"{path}: its columns are {', '.join(sorted(names))}; {table} has {', '.join(sorted(schema.names))}")
+    by_name = {f.name: f for f in wanted}
+    return (reader.schema(StructType([by_name[n] for n in names])).option("mode", "FAILFAST")
+            .csv(path).select(*[f.name for f in wanted]))
+
+
+def load_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace all raw tables from ``<folder>/<table>.csv`` and profile every column of what arrived.
+
+    All files are read to the end before any table is replaced, so a bad value
+    leaves every raw table as it was.
+    """
+    frames = {t: read_raw_csv(spark, t, f"{folder.rstrip('/')}/{t}.csv") for t in RAW_SCHEMAS}
+    for df in frames.values():
+        df.write.format("noop").mode("overwrite").save()
+    at, parts = load_time(), []
+    for table, df in frames.items():
+        stored = refresh_table(df, table, at)
+        found = []
+        for f in stored.select(*df.columns).schema.fields:
+            low, high = (_as_text(g(f.name), f.dataType.simpleString()) for g in (F.min, F.max))
+            found.append(F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                                  F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(f.name).isNull()).alias("null_count"),
+                                  low.alias("min_value"), high.alias("max_value")))
+        parts.append(stored.agg(F.array(*found).alias("c")).select(F.inline("c")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _as_text(value: F.Column, kind: str) -> F.Column:
+    if kind.startswith("timestamp"):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return value.cast("string")
 
 
 def read_raw(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
