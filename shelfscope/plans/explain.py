@@ -60,23 +60,23 @@ INDICATOR_LABELS = (("region=", "Region = "), ("store_format=", "Store format =
 # lower-cased driver labels wins; rule order, not driver rank, decides.
 ACTION_RULES = (
     (("overstock", "weeks of supply"),
-     "Review demand planning, replenishment assumptions, and markdown exposure."),
+     "Order less until the surplus has sold, and plan its clearance before it needs deep discounts."),
     (("stockout",),
-     "Review availability risk, replenishment timing, and lost-sales exposure."),
+     "Find the items that ran out, bring their next orders forward and raise their safety stock."),
     (("refund", "return"),
-     "Investigate return reasons, product quality, sizing, and customer experience."),
+     "Read the reasons customers gave for sending goods back and settle the most costly one with its maker."),
     (("shrink",),
-     "Review shrink controls, theft exposure, damage handling, and inventory accuracy."),
+     "Count the worst-hit shelves this week and trace where stock goes missing between dock and till."),
     (("markdown",),
-     "Review promotion strategy, pricing pressure, and slow-moving inventory."),
+     "Check which discounts brought in no extra sales, and end or shorten those."),
     (("supplier", "fulfillment", "lead time", "delay"),
-     "Review supplier reliability, lead-time planning, and replenishment risk."),
+     "Agree on delivery dates with the late suppliers, and order earlier from them until they are kept."),
     (("gross margin",),
-     "Review category margin structure, product cost, and pricing quality."),
+     "Compare cost and shelf price of the best sellers here, and renegotiate or reprice the thinnest."),
     (("revenue", "transactions", "units sold"),
-     "Evaluate revenue scale together with margin quality and risk exposure."),
+     "Sales volume drives this score: see whether the busiest items earn enough to justify their space."),
 )
-DEFAULT_ACTION = "Review store-category performance drivers and compare against peer segments."
+DEFAULT_ACTION = "No single cause stands out: walk through this department's figures with its manager."
 
 
 def feature_label(name: str) -> str:
@@ -233,8 +233,10 @@ def risk_worklist(predictions: DataFrame, year: int, mode: str = "all",
     p, t = F.col("risk_probability"), F.col("decision_threshold")
     if mode == "near_threshold":
         picked = base.filter(F.abs(p - t) <= 0.10)
-    elif WORKLIST_MODES.get(mode) is None:
+    elif mode == "all":
         picked = base
+    elif mode not in WORKLIST_MODES:
+        raise ValueError(f"unknown worklist mode {mode!r}; choose from {', '.join(['all', 'near_threshold', *WORKLIST_MODES])}")
     else:
         want_band, low, high = WORKLIST_MODES[mode]
         cond = p >= low

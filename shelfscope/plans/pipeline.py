@@ -14,6 +14,7 @@ import hashlib
 import json
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +107,26 @@ class MarginRiskPipeline:
     # models --------------------------------------------------------------
     @cached_property
     def logistic(self):
-        return mdl.train_logistic(self.encoded(self.train_rows), self.names)
+        """The saved logistic model; fitted and saved first when there is none."""
+        path = self.model_dir("logistic")
+        if not self._exists(path):
+            self._fit_logistic()
+        return mdl.load_model("logistic_regression", path)
+
+    def _fit_logistic(self):
+        model = mdl.train_logistic(self.encoded(self.train_rows), self.names)
+        model.write().overwrite().save(self.model_dir("logistic"))
+        return model
+
+    def _exists(self, path: str) -> bool:
+        """Whether a model or file was saved there; only a missing path means no."""
+        try:
+            self.spark.read.text(path, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     @cached_property
     def random_forest(self):
@@ -154,13 +174,13 @@ class MarginRiskPipeline:
 
     def train_and_save(self) -> list[dict]:
         """Fit the three candidates, tune thresholds on the test year and save the chosen one."""
+        self.__dict__["logistic"] = self._fit_logistic()
         results = self.evaluate_candidates()
         best = mdl.select_model(results)
         for i, r in enumerate(results):
             r["selected"] = i == best
         chosen = results[best]
         self.candidate(chosen["model"]).write().overwrite().save(self.model_dir("model"))
-        self.logistic.write().overwrite().save(self.model_dir("logistic"))
         meta = {"model": chosen["model"], "threshold": chosen["threshold"],
                 "encoded_features": self.names, "numeric_features": self.encoder.numeric,
                 "categorical_features": self.encoder.categorical,
@@ -185,11 +205,9 @@ class MarginRiskPipeline:
 
     def saved(self) -> tuple[dict, object]:
         """The saved model and its metadata; trains first when none is saved yet."""
-        try:
-            meta = self._read_json(self.model_dir("model_metadata.json"))
-        except Exception:
+        if not self._exists(self.model_dir("model_metadata.json")):
             self.train_and_save()
-            meta = self._read_json(self.model_dir("model_metadata.json"))
+        meta = self._read_json(self.model_dir("model_metadata.json"))
         return meta, mdl.load_model(meta["model"], self.model_dir("model"))
 
     # scoring -------------------------------------------------------------
@@ -243,8 +261,8 @@ class MarginRiskPipeline:
         for name, df in tables.items():
             clean = sinks.stamp_load_time(finite_doubles(df), loaded_at) \
                 .withColumnRenamed("created_at", "loaded_at")
-            sinks.replace_table(clean, "ml", name)
-            stored = sinks.read_back(self.spark, "ml", name)
+            sinks.replace_table(clean, "published", name)
+            stored = sinks.read_back(self.spark, "published", name)
             counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"),
                                      F.max("loaded_at").alias("loaded_at"))
                                 .select(F.lit(name).alias("table_name"), "row_count",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import join_same_keys, sigmoid
 from shelfscope.functions.stats import exact_percentiles_by
+from shelfscope.plans.explain import DEFAULT_ACTION
 from shelfscope.plans.features import KEYS
 from shelfscope.plans.model import risk_band
 
@@ -204,7 +205,7 @@ LEVER_LABELS = {
     "refund_rate_value": "Refund value rate",
     "shrink_rate_value": "Shrink value rate",
     "markdown_loss_rate": "Markdown loss rate",
-    "supplier_avg_lead_time_days": "Supplier average delay days",
+    "supplier_avg_lead_time_days": "Supplier average lead time days",
     "fulfillment_avg_lead_time_days": "Fulfillment average lead time days",
 }
 
@@ -222,56 +223,33 @@ def pct_text(value: F.Column) -> F.Column:
     return F.when(value.isNull(), "N/A").otherwise(F.format_string("%.1f%%", value * 100))
 
 
-DEFAULT_ACTION = ("Review store-category performance drivers and compare against peer "
-                  "segments.")
-
-
 def scenario_reports(scored: DataFrame, levers: DataFrame, features: DataFrame,
-                     actions: DataFrame | None = None) -> DataFrame:
+                     actions: DataFrame) -> DataFrame:
     """Narrative and one-line summary per row and scenario.
 
-    ``actions`` holds a ``recommended_action`` per row (keys); rows without
-    one get the general review action.
+    ``actions`` holds a ``recommended_action`` per row (keys). Up to three
+    changed levers are named, in the order of ``LEVERS``.
     """
     label = F.create_map(*[x for k, v in LEVER_LABELS.items() for x in (F.lit(k), F.lit(v))])
     order = F.create_map(*[x for i, k in enumerate(LEVERS) for x in (F.lit(k), F.lit(i))])
-    first = (levers.groupBy(*KEYS, "scenario")
-                   .agg(F.sort_array(F.collect_list(F.struct(order[F.col("lever")].alias("o"),
-                                                             label[F.col("lever")].alias("l"))))
-                        .alias("_changed")))
-    rows = join_same_keys(scored, first, [*KEYS, "scenario"], "left")
-    rows = join_same_keys(rows, features.select(*KEYS, "net_sales_revenue", "margin_at_risk"),
-                          list(KEYS), "left")
+    moved = levers.groupBy(*KEYS, "scenario").agg(F.sort_array(F.collect_list(F.struct(
+        order[F.col("lever")].alias("o"), label[F.col("lever")].alias("l")))).alias("_changed"))
+    # What belongs to a store-category-year is joined once, not per scenario.
+    facts = join_same_keys(features.select(*KEYS, "net_sales_revenue", "margin_at_risk"),
+                           actions.select(*KEYS, "recommended_action"), list(KEYS), "left")
+    rows = join_same_keys(join_same_keys(scored, moved, [*KEYS, "scenario"], "left"), facts, list(KEYS), "left")
     names = F.transform(F.slice(F.coalesce(F.col("_changed"), F.array()), 1, 3), lambda s: s["l"])
-    lever_text = F.when(F.size(names) == 0, "No business levers were changed.") \
-                  .otherwise(F.concat(F.lit("Key changed levers: "), F.array_join(names, ", "),
-                                      F.lit(".")))
-    pp = F.col("delta") * 100
-    t = F.col("scenario_type")
-    ob, nb = F.col("original_band"), F.col("scenario_band")
-    movement = (
-        F.when(t == "Risk reduction scenario", F.format_string(
-            "The scenario meaningfully reduces predicted margin-risk by %.1f percentage points.",
-            F.abs(pp)))
-         .when(t == "Risk escalation scenario", F.format_string(
-            "The scenario increases predicted margin-risk by %.1f percentage points and should "
-            "be treated cautiously.", pp))
-         .when(t == "Stress scenario", F.format_string(
-            "This stress scenario pushes predicted risk sharply higher by %.1f percentage "
-            "points.", pp))
-         .when(t == "Band movement scenario", F.format_string(
-            "The risk band changes from %s to %s.", ob, nb))
-         .otherwise("The scenario creates only a modest change in predicted margin-risk."))
-    band_text = F.when(ob != nb, F.format_string("The risk band changes from %s to %s.", ob, nb)) \
-                 .otherwise(F.format_string("The risk band remains %s.", nb))
-    if actions is not None:
-        rows = join_same_keys(rows, actions.select(*KEYS, "recommended_action"), list(KEYS),
-                              "left")
-        act = F.coalesce(F.col("recommended_action"), F.lit(DEFAULT_ACTION))
-    else:
-        act = F.lit(DEFAULT_ACTION)
-    narrative = F.concat_ws(" ", movement, band_text, lever_text,
-                            F.concat(F.lit("Recommended business review: "), act))
+    points = F.format_string("%.1f points", F.abs(F.col("delta") * 100))
+    t, old, new = F.col("scenario_type"), F.col("original_band"), F.col("scenario_band")
+    movement = (F.when(t == "Stress scenario", F.concat(F.lit("Under this strain the risk moves by "), points))
+                 .when(t == "Risk reduction scenario", F.concat(F.lit("Risk falls by "), points))
+                 .when(t == "Risk escalation scenario", F.concat(F.lit("Risk rises by "), points))
+                 .otherwise(F.concat(F.lit("Risk hardly moves: "), points)))
+    band = F.when(old == new, F.concat(F.lit("still "), new)).otherwise(F.concat(old, F.lit(" before, "), new, F.lit(" after")))
+    cause = F.when(F.size(names) == 0, "Nothing was changed.") \
+             .otherwise(F.concat(F.lit("Changed: "), F.array_join(names, ", "), F.lit(".")))
+    narrative = F.concat(movement, F.lit(" ("), band, F.lit("). "), cause, F.lit(" Next step: "),
+                         F.coalesce(F.col("recommended_action"), F.lit(DEFAULT_ACTION)))
     summary = F.format_string("%s: %s -> %s (%s), %s of net revenue, %s margin at risk",
                               F.col("scenario"), pct_text(F.col("original_probability")),
                               pct_text(F.col("scenario_probability")), F.col("scenario_type"),
@@ -279,3 +257,47 @@ def scenario_reports(scored: DataFrame, levers: DataFrame, features: DataFrame,
                               money_text(F.col("margin_at_risk")))
     return rows.select(*KEYS, "scenario", "scenario_type", narrative.alias("narrative"),
                        summary.alias("summary"))
+
+
+# Levers that planners may set row by row, and their weight in the stand-in model.
+OVERRIDE_LEVERS = ("gross_margin_rate", *LEVERS)
+OVERRIDE_COEFFICIENTS = {**STANDIN_COEFFICIENTS, "gross_margin_rate": -4.0}
+
+
+def score_overrides(overrides: DataFrame, features: DataFrame,
+                    threshold: float = STANDIN_THRESHOLD) -> DataFrame:
+    """Re-score store-category-years under the lever values that each row of ``overrides`` sets.
+
+    A lever left NULL stays as it is; rates are clipped to [0, 1], the others
+    to 0 and more. A row whose keys match no features has NULL results.
+    """
+    rates = (*RATE_LEVERS, "gross_margin_rate")
+    now = features.select(*[F.col(k).alias(f"_{k}") for k in KEYS],
+                          *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"b_{c}") for c in OVERRIDE_LEVERS],
+                          F.lit(True).alias("_found"))
+    rows = overrides.join(now, [overrides[k] == now[f"_{k}"] for k in KEYS], "left")
+
+    def after(lever: str) -> F.Column:
+        value = F.greatest(F.col(lever).cast("double"), F.lit(0.0))
+        value = F.least(value, F.lit(1.0)) if lever in rates else value
+        return F.when(F.col(lever).isNull(), F.col(f"b_{lever}")).otherwise(value)
+
+    rows = rows.withColumns({f"a_{c}": after(c) for c in OVERRIDE_LEVERS})
+    old = standin_logit("b_")
+    new = old
+    for lever, weight in OVERRIDE_COEFFICIENTS.items():
+        new = new + F.lit(weight) * (F.col(f"a_{lever}") - F.col(f"b_{lever}"))
+    moved = F.array_sort(F.filter(F.array(*[
+        F.when(F.abs(F.col(f"a_{c}") - F.col(f"b_{c}")) > (RATE_TOLERANCE if c in rates else OTHER_TOLERANCE), c)
+        for c in OVERRIDE_LEVERS]), lambda c: c.isNotNull()))
+    scored = rows.select("override_id", *KEYS, "_found", sigmoid(old).alias("original_probability"),
+                         sigmoid(new).alias("scenario_probability"), moved.alias("changed_levers"))
+    delta = F.col("scenario_probability") - F.col("original_probability")
+    scored = scored.withColumns({"delta": delta, "original_band": risk_band("original_probability", threshold),
+                                 "scenario_band": risk_band("scenario_probability", threshold)})
+    kind = scenario_type(F.lit(""), F.col("scenario_probability"), F.col("delta"), F.col("original_band"),
+                         F.col("scenario_band"))
+    results = {"original_probability": F.col("original_probability"), "scenario_probability": F.col("scenario_probability"),
+               "delta": F.col("delta"), "original_band": F.col("original_band"), "scenario_band": F.col("scenario_band"),
+               "scenario_type": kind, "changed_levers": F.col("changed_levers")}
+    return scored.select("override_id", *KEYS, *[F.when(F.col("_found"), c).alias(n) for n, c in results.items()])

@@ -621,7 +621,14 @@ def scenario_reports(spark, base):
     p = pipeline(spark, base)
     rows = scenarios.scenario_rows(p.features)
     return scenarios.scenario_reports(scenarios.score_scenarios(rows),
-                                      scenarios.changed_levers(rows), p.features)
+                                      scenarios.changed_levers(rows), p.features,
+                                      explain.driver_actions(p.drivers))
+
+
+def scenario_lever_overrides(spark, base):
+    """Every planner's override re-scored by the stand-in lever model."""
+    return scenarios.score_overrides(spark.read.parquet(f"{base}/scenario_override.parquet"),
+                                     pipeline(spark, base).features)
 
 
 def what_if_batch(spark, base):
@@ -686,6 +693,10 @@ def run_warehouse_models(spark, base):
     return wh.run_warehouse_models(spark, base)
 
 
+def gated_warehouse_build(spark, base):
+    return wh.gated_warehouse_build(spark, base)
+
+
 def run_declared_data_tests(spark, base):
     return wh.run_declared_data_tests(spark, base)
 
@@ -705,16 +716,14 @@ def upsert_sales_lines(spark, base):
 
 
 def stream_sales_ingest(spark, base):
-    """Run the ingest stream over the sales file until caught up; return the current lines."""
+    """Run the ingest stream over the sales table until caught up; return the current lines."""
     root = sales_streaming.stream_root(spark, "sales_ingest", base)
-    sales_streaming.run_sales_ingest(spark, base, root, pattern="fact_sales.parquet") \
-        .awaitTermination()
+    sales_streaming.run_sales_ingest(spark, sales_streaming.table_glob(base), root).awaitTermination()
     return sales_streaming.current_lines(spark, root)
 
 
 def stream_daily_store_sales(spark, base):
     """Run the daily store totals stream until caught up; return the totals."""
     root = sales_streaming.stream_root(spark, "daily_store_sales", base)
-    sales_streaming.run_daily_store_sales(spark, base, root, pattern="fact_sales.parquet") \
-        .awaitTermination()
+    sales_streaming.run_daily_store_sales(spark, sales_streaming.table_glob(base), root).awaitTermination()
     return sales_streaming.daily_store_totals(spark, root)
