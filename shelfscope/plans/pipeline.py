@@ -246,8 +246,12 @@ class MarginRiskPipeline:
 
     def explained(self, predictions: DataFrame | None = None) -> DataFrame:
         preds = self.predictions if predictions is None else predictions
-        return explain.explained_predictions(preds, self.drivers) \
-                      .withColumn("explained_model", F.lit("logistic_regression"))
+        # The drivers are those of the logistic model, so its own probability stands beside them.
+        own = self.probabilities("logistic_regression", self.labelled).select(
+            *feat.KEYS, F.col("probability").alias("explained_probability"))
+        explained = explain.explained_predictions(preds, self.drivers) \
+            .withColumn("explained_model", F.lit("logistic_regression"))
+        return join_same_keys(explained, own, list(feat.KEYS), "left")
 
     def publish(self) -> DataFrame:
         """Replace the three published tables with one shared load time; return a summary."""
