@@ -1,162 +1,8 @@
 -- Mart totals against enriched-fact totals.
-with m as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-), se as (
-    select s.*, f.fiscal_year, f.fiscal_quarter, st.store_name, st.region, st.store_format, p.category,
-           cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss
-    from cur s
-    left join fcal f on s.date_id = f.date_id
-    left join dim_store st on s.store_id = st.store_id
-    left join dim_product p on s.product_id = p.product_id
-),
-re as (
-    select r.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag
-    from (select distinct * from fact_return) r
-    left join fcal f on r.date_id = f.date_id
-    left join dim_product p on r.product_id = p.product_id
-),
-she as (
-    select e.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag
-    from fact_shrink_event e
-    left join fcal f on e.date_id = f.date_id
-    left join dim_product p on e.product_id = p.product_id
-),
-s as (
-    select fiscal_year, store_id, category, region, store_name, store_format,
-           count(distinct transaction_id) as transactions, sum(quantity_sold) as units_sold,
-           sum(gross_revenue) as gross_revenue, sum(net_sales_revenue) as net_sales_revenue,
-           sum(gross_margin) as gross_margin, sum(markdown_loss) as markdown_loss
-    from se group by all
-),
-r as (select fiscal_year, store_id, category, sum(returned_units) as returned_units,
-             sum(refund_amount) as refund_amount from re group by all),
-sh as (select fiscal_year, store_id, category, sum(shrink_units) as shrink_units,
-              sum(estimated_shrink_value) as shrink_value from she group by all)
-select s.fiscal_year, s.store_id, s.category, s.region, s.store_name, s.store_format,
-       s.transactions, cast(s.units_sold as bigint) as units_sold,
-       cast(s.gross_revenue as decimal(22,2)) as gross_revenue,
-       cast(s.net_sales_revenue as decimal(22,2)) as net_sales_revenue,
-       cast(s.gross_margin as decimal(22,2)) as gross_margin,
-       case when s.net_sales_revenue = 0 then null
-            else cast(s.gross_margin as double) / cast(s.net_sales_revenue as double) end as gross_margin_rate,
-       cast(s.markdown_loss as decimal(32,2)) as markdown_loss,
-       cast(coalesce(r.returned_units, 0) as bigint) as returned_units,
-       cast(coalesce(r.refund_amount, 0) as decimal(22,2)) as refund_amount,
-       cast(coalesce(sh.shrink_units, 0) as bigint) as shrink_units,
-       cast(coalesce(sh.shrink_value, 0) as decimal(22,2)) as shrink_value,
-       cast(s.net_sales_revenue - coalesce(r.refund_amount, 0) as decimal(23,2)) as return_adjusted_revenue,
-       cast(s.gross_margin - coalesce(sh.shrink_value, 0) as decimal(23,2)) as shrink_adjusted_margin,
-       cast(coalesce(r.refund_amount, 0) + coalesce(sh.shrink_value, 0) + coalesce(s.markdown_loss, 0)
-            as decimal(33,2)) as margin_at_risk
-from s
-left join r on s.fiscal_year = r.fiscal_year and s.store_id = r.store_id and s.category = r.category
-left join sh on s.fiscal_year = sh.fiscal_year and s.store_id = sh.store_id and s.category = sh.category),
-e as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-)
-select s.sales_id, s.transaction_id, s.date_id, f.fiscal_year, f.fiscal_quarter, f.fiscal_week,
-       s.store_id, st.store_name, st.region, st.store_format, st.risk_profile as store_risk_profile,
-       s.product_id, p.category, s.promotion_id, pr.promotion_type, s.channel, s.quantity_sold,
-       s.gross_revenue, s.net_sales_revenue, s.gross_margin,
-       cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss,
-       case when s.net_sales_revenue = 0 then null
-            else cast(s.gross_margin as double) / cast(s.net_sales_revenue as double) end as gross_margin_rate
-from cur s
-left join fcal f on s.date_id = f.date_id
-left join dim_store st on s.store_id = st.store_id
-left join dim_product p on s.product_id = p.product_id
-left join dim_promotion pr on s.promotion_id = pr.promotion_id),
-r as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-),
-r as (select distinct * from fact_return)
-select r.return_id, r.sales_id, r.date_id, f.fiscal_year, f.fiscal_quarter, r.store_id, st.region,
-       r.product_id, p.category, r.channel, r.return_reason, r.return_condition,
-       coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag,
-       r.returned_units, r.refund_amount, s.quantity_sold as original_quantity_sold,
-       s.net_sales_revenue as original_net_sales_revenue,
-       case when s.net_sales_revenue = 0 then null
-            else cast(r.refund_amount as double) / cast(s.net_sales_revenue as double) end as refund_to_sale_ratio
-from r
-left join cur s on r.sales_id = s.sales_id
-left join fcal f on r.date_id = f.date_id
-left join dim_store st on r.store_id = st.store_id
-left join dim_product p on r.product_id = p.product_id),
-s as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-)
-select e.shrink_event_id, e.date_id, f.fiscal_year, f.fiscal_quarter, e.store_id, st.region,
-       st.risk_profile as store_risk_profile, e.product_id, p.category, e.shrink_reason,
-       coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag,
-       e.shrink_units, e.estimated_shrink_value, e.investigation_flag,
-       case when e.estimated_shrink_value >= 250 then 'High Value Event'
-            when e.estimated_shrink_value >= 100 then 'Medium Value Event'
-            else 'Low Value Event' end as shrink_value_band
-from fact_shrink_event e
-left join fcal f on e.date_id = f.date_id
-left join dim_store st on e.store_id = st.store_id
-left join dim_product p on e.product_id = p.product_id),
+with m as (select * from mart_store_category_profitability),
+e as (select * from int_sales_enriched),
+r as (select * from int_returns_enriched),
+s as (select * from int_shrink_enriched),
 t as (select (select sum(net_sales_revenue) from m) as m_net, (select sum(net_sales_revenue) from e) as e_net,
              (select sum(refund_amount) from m) as m_ref, (select sum(refund_amount) from r) as e_ref,
              (select sum(shrink_value) from m) as m_sh, (select sum(estimated_shrink_value) from s) as e_sh)

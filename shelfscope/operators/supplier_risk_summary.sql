@@ -1,62 +1,5 @@
 -- Shipment-weighted delay rate per declared supplier risk level.
-with m as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-),
-g as (
-    select fiscal_year, fiscal_quarter, supplier_id, supplier_name, supplier_region, delay_risk_level,
-           reliability_score, category,
-           count(*) as shipment_count, count(distinct store_id) as stores_served,
-           count(distinct product_id) as products_supplied,
-           cast(sum(ordered_units) as bigint) as ordered_units, cast(sum(shipped_units) as bigint) as shipped_units,
-           cast(sum(delivered_units) as bigint) as delivered_units,
-           cast(sum(short_shipped_units) as bigint) as short_shipped_units,
-           count(*) filter (where delayed_flag) as delayed_shipments,
-           count(*) filter (where short_shipment_flag) as short_shipments,
-           cast(count(*) filter (where delayed_flag) as double) / count(*) as delay_rate,
-           cast(count(*) filter (where short_shipment_flag) as double) / count(*) as short_shipment_rate,
-           avg(delay_days) as avg_delay_days, max(delay_days) as max_delay_days,
-           avg(actual_lead_time_days) as avg_actual_lead_time_days
-    from fd group by all
-)
-select *, case when delay_rate >= 0.25 then 'High Delay Concern'
-               when delay_rate >= 0.12 then 'Moderate Delay Concern' else 'Reliable' end as supplier_performance_status
-from g)
+with m as (select * from mart_supplier_performance)
 select delay_risk_level, count(*) as supplier_category_quarter_rows,
        cast(sum(shipment_count) as bigint) as shipment_count,
        cast(sum(delayed_shipments) as bigint) as delayed_shipments,

@@ -1,277 +1,5 @@
 -- Every feature row under every what-if preset.
-with m_prof as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-), se as (
-    select s.*, f.fiscal_year, f.fiscal_quarter, st.store_name, st.region, st.store_format, p.category,
-           cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss
-    from cur s
-    left join fcal f on s.date_id = f.date_id
-    left join dim_store st on s.store_id = st.store_id
-    left join dim_product p on s.product_id = p.product_id
-),
-re as (
-    select r.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag
-    from (select distinct * from fact_return) r
-    left join fcal f on r.date_id = f.date_id
-    left join dim_product p on r.product_id = p.product_id
-),
-she as (
-    select e.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag
-    from fact_shrink_event e
-    left join fcal f on e.date_id = f.date_id
-    left join dim_product p on e.product_id = p.product_id
-),
-s as (
-    select fiscal_year, store_id, category, region, store_name, store_format,
-           count(distinct transaction_id) as transactions, sum(quantity_sold) as units_sold,
-           sum(gross_revenue) as gross_revenue, sum(net_sales_revenue) as net_sales_revenue,
-           sum(gross_margin) as gross_margin, sum(markdown_loss) as markdown_loss
-    from se group by all
-),
-r as (select fiscal_year, store_id, category, sum(returned_units) as returned_units,
-             sum(refund_amount) as refund_amount from re group by all),
-sh as (select fiscal_year, store_id, category, sum(shrink_units) as shrink_units,
-              sum(estimated_shrink_value) as shrink_value from she group by all)
-select s.fiscal_year, s.store_id, s.category, s.region, s.store_name, s.store_format,
-       s.transactions, cast(s.units_sold as bigint) as units_sold,
-       cast(s.gross_revenue as decimal(22,2)) as gross_revenue,
-       cast(s.net_sales_revenue as decimal(22,2)) as net_sales_revenue,
-       cast(s.gross_margin as decimal(22,2)) as gross_margin,
-       case when s.net_sales_revenue = 0 then null
-            else cast(s.gross_margin as double) / cast(s.net_sales_revenue as double) end as gross_margin_rate,
-       cast(s.markdown_loss as decimal(32,2)) as markdown_loss,
-       cast(coalesce(r.returned_units, 0) as bigint) as returned_units,
-       cast(coalesce(r.refund_amount, 0) as decimal(22,2)) as refund_amount,
-       cast(coalesce(sh.shrink_units, 0) as bigint) as shrink_units,
-       cast(coalesce(sh.shrink_value, 0) as decimal(22,2)) as shrink_value,
-       cast(s.net_sales_revenue - coalesce(r.refund_amount, 0) as decimal(23,2)) as return_adjusted_revenue,
-       cast(s.gross_margin - coalesce(sh.shrink_value, 0) as decimal(23,2)) as shrink_adjusted_margin,
-       cast(coalesce(r.refund_amount, 0) + coalesce(sh.shrink_value, 0) + coalesce(s.markdown_loss, 0)
-            as decimal(33,2)) as margin_at_risk
-from s
-left join r on s.fiscal_year = r.fiscal_year and s.store_id = r.store_id and s.category = r.category
-left join sh on s.fiscal_year = sh.fiscal_year and s.store_id = sh.store_id and s.category = sh.category),
-m_inv as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-ie as (
-    select i.inventory_snapshot_id, i.date_id, f.fiscal_year, f.fiscal_quarter, f.fiscal_week, i.store_id,
-           st.region, st.store_format, i.product_id, p.category, i.beginning_inventory_units,
-           i.ending_inventory_units, i.received_units, i.sold_units, i.returned_units, i.shrink_units,
-           i.beginning_inventory_units + i.received_units + i.returned_units as available_inventory_units,
-           case when i.beginning_inventory_units = 0 then null
-                else cast(i.sold_units as double) / i.beginning_inventory_units end as sell_through_rate,
-           i.stockout_flag, i.overstock_flag,
-           coalesce(i.sold_units > 0 and i.ending_inventory_units = 0, false) as hard_stockout_flag,
-           i.inventory_value,
-           case when i.sold_units = 0 then null
-                else cast(i.ending_inventory_units as double) / i.sold_units end as weeks_of_supply_proxy,
-           case when i.stockout_flag then 'Stockout Risk' when i.overstock_flag then 'Overstock Risk'
-                else 'Healthy' end as inventory_health_status
-    from fact_inventory_snapshot i
-    left join fcal f on i.date_id = f.date_id
-    left join dim_store st on i.store_id = st.store_id
-    left join dim_product p on i.product_id = p.product_id
-)
-select fiscal_year, fiscal_week, date_id, region, store_format, category,
-       count(*) as snapshot_count,
-       cast(sum(beginning_inventory_units) as bigint) as beginning_inventory_units,
-       cast(sum(received_units) as bigint) as received_units,
-       cast(sum(returned_units) as bigint) as returned_units,
-       cast(sum(sold_units) as bigint) as sold_units,
-       cast(sum(shrink_units) as bigint) as shrink_units,
-       cast(sum(ending_inventory_units) as bigint) as ending_inventory_units,
-       avg(cast(inventory_value as double)) as avg_inventory_value,
-       cast(sum(inventory_value) as decimal(22,2)) as cumulative_snapshot_inventory_value,
-       count(*) filter (where stockout_flag) as stockout_snapshots,
-       count(*) filter (where hard_stockout_flag) as hard_stockout_snapshots,
-       count(*) filter (where overstock_flag) as overstock_snapshots,
-       cast(count(*) filter (where stockout_flag) as double) / count(*) as stockout_rate,
-       cast(count(*) filter (where overstock_flag) as double) / count(*) as overstock_rate,
-       case when sum(beginning_inventory_units) = 0 then null
-            else cast(sum(sold_units) as double) / sum(beginning_inventory_units) end as sell_through_rate,
-       avg(weeks_of_supply_proxy) as avg_weeks_of_supply_proxy
-from ie
-group by all),
-m_ful as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-)
-select fiscal_year, fiscal_quarter, fiscal_week, supplier_region, delay_risk_level,
-       supplier_reliability_band, category,
-       count(*) as shipment_count, count(distinct supplier_id) as supplier_count,
-       cast(sum(ordered_units) as bigint) as ordered_units, cast(sum(shipped_units) as bigint) as shipped_units,
-       cast(sum(delivered_units) as bigint) as delivered_units,
-       cast(sum(short_shipped_units) as bigint) as short_shipped_units,
-       count(*) filter (where delayed_flag) as delayed_shipments,
-       count(*) filter (where short_shipment_flag) as short_shipments,
-       cast(count(*) filter (where delayed_flag) as double) / count(*) as delay_rate,
-       1 - cast(count(*) filter (where delayed_flag) as double) / count(*) as on_time_delivery_rate,
-       cast(count(*) filter (where short_shipment_flag) as double) / count(*) as short_shipment_rate,
-       avg(delay_days) as avg_delay_days, max(delay_days) as max_delay_days,
-       avg(actual_lead_time_days) as avg_actual_lead_time_days,
-       avg(actual_transit_days) as avg_actual_transit_days
-from fd
-group by all),
-m_sup as (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-),
-g as (
-    select fiscal_year, fiscal_quarter, supplier_id, supplier_name, supplier_region, delay_risk_level,
-           reliability_score, category,
-           count(*) as shipment_count, count(distinct store_id) as stores_served,
-           count(distinct product_id) as products_supplied,
-           cast(sum(ordered_units) as bigint) as ordered_units, cast(sum(shipped_units) as bigint) as shipped_units,
-           cast(sum(delivered_units) as bigint) as delivered_units,
-           cast(sum(short_shipped_units) as bigint) as short_shipped_units,
-           count(*) filter (where delayed_flag) as delayed_shipments,
-           count(*) filter (where short_shipment_flag) as short_shipments,
-           cast(count(*) filter (where delayed_flag) as double) / count(*) as delay_rate,
-           cast(count(*) filter (where short_shipment_flag) as double) / count(*) as short_shipment_rate,
-           avg(delay_days) as avg_delay_days, max(delay_days) as max_delay_days,
-           avg(actual_lead_time_days) as avg_actual_lead_time_days
-    from fd group by all
-)
-select *, case when delay_rate >= 0.25 then 'High Delay Concern'
-               when delay_rate >= 0.12 then 'Moderate Delay Concern' else 'Reliable' end as supplier_performance_status
-from g),
-inv as (select fiscal_year, region, store_format, category, avg(stockout_rate) as inventory_stockout_rate,
-               avg(overstock_rate) as inventory_overstock_rate, avg(sell_through_rate) as inventory_sell_through_rate,
-               avg(avg_weeks_of_supply_proxy) as avg_weeks_of_supply, avg(avg_inventory_value) as avg_inventory_value
-        from m_inv group by all),
-ful as (select fiscal_year, category, sum(shipment_count) as fulfillment_shipment_count,
-               case when sum(shipment_count) = 0 then null else cast(sum(delayed_shipments) as double) / sum(shipment_count) end as fulfillment_delay_rate,
-               case when sum(shipment_count) = 0 then null else cast(sum(short_shipments) as double) / sum(shipment_count) end as fulfillment_short_shipment_rate,
-               avg(avg_delay_days) as fulfillment_avg_delay_days, avg(avg_actual_lead_time_days) as fulfillment_avg_lead_time_days
-        from m_ful group by all),
-sup as (select fiscal_year, category, count(distinct supplier_id) as supplier_count, sum(shipment_count) as supplier_shipment_count,
-               case when sum(shipment_count) = 0 then null else cast(sum(delayed_shipments) as double) / sum(shipment_count) end as supplier_delay_rate,
-               case when sum(shipment_count) = 0 then null else cast(sum(short_shipments) as double) / sum(shipment_count) end as supplier_short_shipment_rate,
-               avg(avg_delay_days) as supplier_avg_delay_days, avg(avg_actual_lead_time_days) as supplier_avg_lead_time_days,
-               avg(cast(reliability_score as double)) as supplier_reliability_score
-        from m_sup group by all),
-fb as (
-    select p.fiscal_year, p.store_id, p.store_name, p.region, p.store_format, p.category,
-           cast(p.net_sales_revenue as double) as net_sales_revenue, cast(p.gross_margin as double) as gross_margin, cast(p.gross_margin_rate as double) as gross_margin_rate, cast(p.margin_at_risk as double) as margin_at_risk, cast(p.markdown_loss as double) as markdown_loss, cast(p.refund_amount as double) as refund_amount, cast(p.shrink_value as double) as shrink_value, cast(p.transactions as double) as transactions, cast(p.units_sold as double) as units_sold,
-           cast(i.inventory_stockout_rate as double) as inventory_stockout_rate, cast(i.inventory_overstock_rate as double) as inventory_overstock_rate, cast(i.inventory_sell_through_rate as double) as inventory_sell_through_rate, cast(i.avg_weeks_of_supply as double) as avg_weeks_of_supply, cast(i.avg_inventory_value as double) as avg_inventory_value,
-           cast(f.fulfillment_shipment_count as double) as fulfillment_shipment_count, cast(f.fulfillment_delay_rate as double) as fulfillment_delay_rate, cast(f.fulfillment_short_shipment_rate as double) as fulfillment_short_shipment_rate, cast(f.fulfillment_avg_delay_days as double) as fulfillment_avg_delay_days, cast(f.fulfillment_avg_lead_time_days as double) as fulfillment_avg_lead_time_days,
-           cast(s.supplier_count as double) as supplier_count, cast(s.supplier_shipment_count as double) as supplier_shipment_count, cast(s.supplier_delay_rate as double) as supplier_delay_rate, cast(s.supplier_short_shipment_rate as double) as supplier_short_shipment_rate, cast(s.supplier_avg_delay_days as double) as supplier_avg_delay_days, cast(s.supplier_avg_lead_time_days as double) as supplier_avg_lead_time_days, cast(s.supplier_reliability_score as double) as supplier_reliability_score
-    from m_prof p
-    left join inv i on p.fiscal_year = i.fiscal_year and p.region = i.region and p.store_format = i.store_format and p.category = i.category
-    left join ful f on p.fiscal_year = f.fiscal_year and p.category = f.category
-    left join sup s on p.fiscal_year = s.fiscal_year and p.category = s.category
-    where p.net_sales_revenue > 0
-),
-feat as (
-    select *, coalesce(case when net_sales_revenue = 0 then null else cast(margin_at_risk as double) / net_sales_revenue end, 0) as margin_risk_rate,
-           coalesce(case when net_sales_revenue = 0 then null else cast(markdown_loss as double) / net_sales_revenue end, 0) as markdown_loss_rate,
-           coalesce(case when net_sales_revenue = 0 then null else cast(refund_amount as double) / net_sales_revenue end, 0) as refund_rate_value,
-           coalesce(case when net_sales_revenue = 0 then null else cast(shrink_value as double) / net_sales_revenue end, 0) as shrink_rate_value,
-           coalesce(case when units_sold = 0 then null else cast(gross_margin as double) / units_sold end, 0) as gross_margin_dollars_per_unit,
-           coalesce(case when transactions = 0 then null else cast(net_sales_revenue as double) / transactions end, 0) as revenue_per_transaction,
-           coalesce(case when transactions = 0 then null else cast(units_sold as double) / transactions end, 0) as units_per_transaction
-    from fb
-),
+with feat as (select * from margin_risk_features),
 presets(scenario, m_inventory_stockout_rate, m_inventory_overstock_rate, m_avg_weeks_of_supply, m_refund_rate_value, m_shrink_rate_value, m_markdown_loss_rate, m_supplier_avg_lead_time_days, m_fulfillment_avg_lead_time_days) as (values ('Inventory recovery', 0.7, 0.7, 0.7, null, null, null, null, null), ('Return reduction', null, null, null, 0.55, null, 0.75, null, null), ('Leakage reduction', null, null, null, 0.6, 0.6, 0.6, null, null), ('Supply chain improvement', null, null, null, null, null, null, 0.8, 0.85), ('Operational stress test', 1.6, 1.5, 1.5, 1.75, 2.0, 1.5, 1.2, 1.2), ('Custom', null, null, null, null, null, null, null, null)),
 sr as (
     select f.fiscal_year, f.store_id, f.category, p.scenario,

@@ -1,691 +1,44 @@
 -- Rows per staging, enriched and mart model.
-select 'fiscal_calendar' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-)
-select date_id, calendar_date, year as calendar_year, quarter as calendar_quarter,
-       month as calendar_month, fiscal_year, fiscal_quarter, fiscal_week
-from fcal)) as row_count
+select 'fiscal_calendar' as model_name, (select count(*) from fiscal_calendar) as row_count
 union all
-select 'stg_stores' as model_name, (select count(*) from (select store_id, region, store_format, risk_profile,
-       case when store_size_sqft >= 170000 then 'Large' when store_size_sqft >= 90000 then 'Standard'
-            else 'Small' end as store_size_band
-from dim_store)) as row_count
+select 'stg_stores' as model_name, (select count(*) from stg_stores) as row_count
 union all
-select 'stg_products' as model_name, (select count(*) from (select product_id, category, unit_price, unit_cost,
-       cast(unit_price - unit_cost as decimal(11,2)) as unit_margin,
-       case when unit_price >= 100 then 'High Price' when unit_price >= 25 then 'Mid Price'
-            else 'Low Price' end as price_band
-from dim_product)) as row_count
+select 'stg_products' as model_name, (select count(*) from stg_products) as row_count
 union all
-select 'stg_suppliers' as model_name, (select count(*) from (select supplier_id, supplier_region, reliability_score, delay_risk_level,
-       case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-            else 'Unstable' end as supplier_reliability_band
-from dim_supplier)) as row_count
+select 'stg_suppliers' as model_name, (select count(*) from stg_suppliers) as row_count
 union all
-select 'stg_promotions' as model_name, (select count(*) from (select promotion_id, cast(date_diff('day', start_date, end_date) + 1 as integer) as promotion_duration_days,
-       case when discount_pct >= 0.30 then 'Deep Discount' when discount_pct >= 0.15 then 'Moderate Discount'
-            when discount_pct > 0 then 'Light Discount' else 'No Discount' end as discount_band
-from dim_promotion)) as row_count
+select 'stg_promotions' as model_name, (select count(*) from stg_promotions) as row_count
 union all
-select 'stg_sales' as model_name, (select count(*) from (select sales_id, created_at, quantity_sold, net_sales_revenue,
-       case when net_sales_revenue = 0 then null
-            else cast(gross_margin as double) / cast(net_sales_revenue as double) end as gross_margin_rate,
-       cast(unit_price - final_sale_price as decimal(11,2)) as markdown_amount_per_unit,
-       cast(quantity_sold * (unit_price - final_sale_price) as decimal(22,2)) as markdown_loss
-from fact_sales)) as row_count
+select 'stg_sales' as model_name, (select count(*) from stg_sales) as row_count
 union all
-select 'stg_returns' as model_name, (select count(*) from (select return_id, sales_id, returned_units, refund_amount, return_condition,
-       coalesce(return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag
-from fact_return)) as row_count
+select 'stg_returns' as model_name, (select count(*) from stg_returns) as row_count
 union all
-select 'stg_shrink_events' as model_name, (select count(*) from (select shrink_event_id, shrink_reason, shrink_units, estimated_shrink_value,
-       coalesce(shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag
-from fact_shrink_event)) as row_count
+select 'stg_shrink_events' as model_name, (select count(*) from stg_shrink_events) as row_count
 union all
-select 'stg_purchase_orders' as model_name, (select count(*) from (select po_line_id, purchase_order_id, order_status,
-       cast(date_diff('day', order_date, expected_delivery_date) as integer) as expected_lead_time_days,
-       cast(ordered_units * unit_cost as decimal(21,2)) as ordered_cost
-from fact_purchase_order)) as row_count
+select 'stg_purchase_orders' as model_name, (select count(*) from stg_purchase_orders) as row_count
 union all
-select 'stg_shipments' as model_name, (select count(*) from (select shipment_id, purchase_order_id, delayed_flag, delay_days,
-       cast(date_diff('day', shipped_date, delivered_date) as integer) as actual_transit_days,
-       shipped_units - delivered_units as short_shipped_units,
-       coalesce(delivered_units < shipped_units, false) as short_shipment_flag
-from fact_shipment)) as row_count
+select 'stg_shipments' as model_name, (select count(*) from stg_shipments) as row_count
 union all
-select 'stg_inventory_snapshots' as model_name, (select count(*) from (select inventory_snapshot_id,
-       beginning_inventory_units + received_units + returned_units as available_inventory_units,
-       case when beginning_inventory_units = 0 then null
-            else cast(sold_units as double) / beginning_inventory_units end as sell_through_rate,
-       coalesce(sold_units > 0 and ending_inventory_units = 0, false) as hard_stockout_flag
-from fact_inventory_snapshot)) as row_count
+select 'stg_inventory_snapshots' as model_name, (select count(*) from stg_inventory_snapshots) as row_count
 union all
-select 'int_sales_enriched' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-)
-select s.sales_id, s.transaction_id, s.date_id, f.fiscal_year, f.fiscal_quarter, f.fiscal_week,
-       s.store_id, st.store_name, st.region, st.store_format, st.risk_profile as store_risk_profile,
-       s.product_id, p.category, s.promotion_id, pr.promotion_type, s.channel, s.quantity_sold,
-       s.gross_revenue, s.net_sales_revenue, s.gross_margin,
-       cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss,
-       case when s.net_sales_revenue = 0 then null
-            else cast(s.gross_margin as double) / cast(s.net_sales_revenue as double) end as gross_margin_rate
-from cur s
-left join fcal f on s.date_id = f.date_id
-left join dim_store st on s.store_id = st.store_id
-left join dim_product p on s.product_id = p.product_id
-left join dim_promotion pr on s.promotion_id = pr.promotion_id)) as row_count
+select 'int_sales_enriched' as model_name, (select count(*) from int_sales_enriched) as row_count
 union all
-select 'int_returns_enriched' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-),
-r as (select distinct * from fact_return)
-select r.return_id, r.sales_id, r.date_id, f.fiscal_year, f.fiscal_quarter, r.store_id, st.region,
-       r.product_id, p.category, r.channel, r.return_reason, r.return_condition,
-       coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag,
-       r.returned_units, r.refund_amount, s.quantity_sold as original_quantity_sold,
-       s.net_sales_revenue as original_net_sales_revenue,
-       case when s.net_sales_revenue = 0 then null
-            else cast(r.refund_amount as double) / cast(s.net_sales_revenue as double) end as refund_to_sale_ratio
-from r
-left join cur s on r.sales_id = s.sales_id
-left join fcal f on r.date_id = f.date_id
-left join dim_store st on r.store_id = st.store_id
-left join dim_product p on r.product_id = p.product_id)) as row_count
+select 'int_returns_enriched' as model_name, (select count(*) from int_returns_enriched) as row_count
 union all
-select 'int_shrink_enriched' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-)
-select e.shrink_event_id, e.date_id, f.fiscal_year, f.fiscal_quarter, e.store_id, st.region,
-       st.risk_profile as store_risk_profile, e.product_id, p.category, e.shrink_reason,
-       coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag,
-       e.shrink_units, e.estimated_shrink_value, e.investigation_flag,
-       case when e.estimated_shrink_value >= 250 then 'High Value Event'
-            when e.estimated_shrink_value >= 100 then 'Medium Value Event'
-            else 'Low Value Event' end as shrink_value_band
-from fact_shrink_event e
-left join fcal f on e.date_id = f.date_id
-left join dim_store st on e.store_id = st.store_id
-left join dim_product p on e.product_id = p.product_id)) as row_count
+select 'int_shrink_enriched' as model_name, (select count(*) from int_shrink_enriched) as row_count
 union all
-select 'int_inventory_enriched' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-ie as (
-    select i.inventory_snapshot_id, i.date_id, f.fiscal_year, f.fiscal_quarter, f.fiscal_week, i.store_id,
-           st.region, st.store_format, i.product_id, p.category, i.beginning_inventory_units,
-           i.ending_inventory_units, i.received_units, i.sold_units, i.returned_units, i.shrink_units,
-           i.beginning_inventory_units + i.received_units + i.returned_units as available_inventory_units,
-           case when i.beginning_inventory_units = 0 then null
-                else cast(i.sold_units as double) / i.beginning_inventory_units end as sell_through_rate,
-           i.stockout_flag, i.overstock_flag,
-           coalesce(i.sold_units > 0 and i.ending_inventory_units = 0, false) as hard_stockout_flag,
-           i.inventory_value,
-           case when i.sold_units = 0 then null
-                else cast(i.ending_inventory_units as double) / i.sold_units end as weeks_of_supply_proxy,
-           case when i.stockout_flag then 'Stockout Risk' when i.overstock_flag then 'Overstock Risk'
-                else 'Healthy' end as inventory_health_status
-    from fact_inventory_snapshot i
-    left join fcal f on i.date_id = f.date_id
-    left join dim_store st on i.store_id = st.store_id
-    left join dim_product p on i.product_id = p.product_id
-)
-select * from ie)) as row_count
+select 'int_inventory_enriched' as model_name, (select count(*) from int_inventory_enriched) as row_count
 union all
-select 'int_fulfillment_enriched' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-)
-select * exclude (supplier_name) from fe)) as row_count
+select 'int_fulfillment_enriched' as model_name, (select count(*) from int_fulfillment_enriched) as row_count
 union all
-select 'mart_store_category_profitability' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-), se as (
-    select s.*, f.fiscal_year, f.fiscal_quarter, st.store_name, st.region, st.store_format, p.category,
-           cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss
-    from cur s
-    left join fcal f on s.date_id = f.date_id
-    left join dim_store st on s.store_id = st.store_id
-    left join dim_product p on s.product_id = p.product_id
-),
-re as (
-    select r.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag
-    from (select distinct * from fact_return) r
-    left join fcal f on r.date_id = f.date_id
-    left join dim_product p on r.product_id = p.product_id
-),
-she as (
-    select e.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag
-    from fact_shrink_event e
-    left join fcal f on e.date_id = f.date_id
-    left join dim_product p on e.product_id = p.product_id
-),
-s as (
-    select fiscal_year, store_id, category, region, store_name, store_format,
-           count(distinct transaction_id) as transactions, sum(quantity_sold) as units_sold,
-           sum(gross_revenue) as gross_revenue, sum(net_sales_revenue) as net_sales_revenue,
-           sum(gross_margin) as gross_margin, sum(markdown_loss) as markdown_loss
-    from se group by all
-),
-r as (select fiscal_year, store_id, category, sum(returned_units) as returned_units,
-             sum(refund_amount) as refund_amount from re group by all),
-sh as (select fiscal_year, store_id, category, sum(shrink_units) as shrink_units,
-              sum(estimated_shrink_value) as shrink_value from she group by all)
-select s.fiscal_year, s.store_id, s.category, s.region, s.store_name, s.store_format,
-       s.transactions, cast(s.units_sold as bigint) as units_sold,
-       cast(s.gross_revenue as decimal(22,2)) as gross_revenue,
-       cast(s.net_sales_revenue as decimal(22,2)) as net_sales_revenue,
-       cast(s.gross_margin as decimal(22,2)) as gross_margin,
-       case when s.net_sales_revenue = 0 then null
-            else cast(s.gross_margin as double) / cast(s.net_sales_revenue as double) end as gross_margin_rate,
-       cast(s.markdown_loss as decimal(32,2)) as markdown_loss,
-       cast(coalesce(r.returned_units, 0) as bigint) as returned_units,
-       cast(coalesce(r.refund_amount, 0) as decimal(22,2)) as refund_amount,
-       cast(coalesce(sh.shrink_units, 0) as bigint) as shrink_units,
-       cast(coalesce(sh.shrink_value, 0) as decimal(22,2)) as shrink_value,
-       cast(s.net_sales_revenue - coalesce(r.refund_amount, 0) as decimal(23,2)) as return_adjusted_revenue,
-       cast(s.gross_margin - coalesce(sh.shrink_value, 0) as decimal(23,2)) as shrink_adjusted_margin,
-       cast(coalesce(r.refund_amount, 0) + coalesce(sh.shrink_value, 0) + coalesce(s.markdown_loss, 0)
-            as decimal(33,2)) as margin_at_risk
-from s
-left join r on s.fiscal_year = r.fiscal_year and s.store_id = r.store_id and s.category = r.category
-left join sh on s.fiscal_year = sh.fiscal_year and s.store_id = sh.store_id and s.category = sh.category)) as row_count
+select 'mart_store_category_profitability' as model_name, (select count(*) from mart_store_category_profitability) as row_count
 union all
-select 'mart_executive_summary' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-), se as (
-    select s.*, f.fiscal_year, f.fiscal_quarter, st.store_name, st.region, st.store_format, p.category,
-           cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss
-    from cur s
-    left join fcal f on s.date_id = f.date_id
-    left join dim_store st on s.store_id = st.store_id
-    left join dim_product p on s.product_id = p.product_id
-),
-re as (
-    select r.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag
-    from (select distinct * from fact_return) r
-    left join fcal f on r.date_id = f.date_id
-    left join dim_product p on r.product_id = p.product_id
-),
-she as (
-    select e.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag
-    from fact_shrink_event e
-    left join fcal f on e.date_id = f.date_id
-    left join dim_product p on e.product_id = p.product_id
-), ie as (
-    select i.inventory_snapshot_id, i.date_id, f.fiscal_year, f.fiscal_quarter, f.fiscal_week, i.store_id,
-           st.region, st.store_format, i.product_id, p.category, i.beginning_inventory_units,
-           i.ending_inventory_units, i.received_units, i.sold_units, i.returned_units, i.shrink_units,
-           i.beginning_inventory_units + i.received_units + i.returned_units as available_inventory_units,
-           case when i.beginning_inventory_units = 0 then null
-                else cast(i.sold_units as double) / i.beginning_inventory_units end as sell_through_rate,
-           i.stockout_flag, i.overstock_flag,
-           coalesce(i.sold_units > 0 and i.ending_inventory_units = 0, false) as hard_stockout_flag,
-           i.inventory_value,
-           case when i.sold_units = 0 then null
-                else cast(i.ending_inventory_units as double) / i.sold_units end as weeks_of_supply_proxy,
-           case when i.stockout_flag then 'Stockout Risk' when i.overstock_flag then 'Overstock Risk'
-                else 'Healthy' end as inventory_health_status
-    from fact_inventory_snapshot i
-    left join fcal f on i.date_id = f.date_id
-    left join dim_store st on i.store_id = st.store_id
-    left join dim_product p on i.product_id = p.product_id
-), fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-),
-s as (select fiscal_year, fiscal_quarter, count(distinct transaction_id) as total_transactions,
-             count(*) as sales_lines, sum(quantity_sold) as units_sold, sum(gross_revenue) as gross_revenue,
-             sum(net_sales_revenue) as net_sales_revenue, sum(gross_margin) as gross_margin,
-             sum(markdown_loss) as markdown_loss
-      from se group by all),
-r as (select fiscal_year, fiscal_quarter, count(*) as return_lines, sum(returned_units) as returned_units,
-             sum(refund_amount) as refund_amount from re group by all),
-sh as (select fiscal_year, fiscal_quarter, count(*) as shrink_events, sum(shrink_units) as shrink_units,
-              sum(estimated_shrink_value) as shrink_value,
-              count(*) filter (where investigation_flag) as investigation_events from she group by all),
-i as (select fiscal_year, fiscal_quarter, count(*) as inventory_snapshots,
-             avg(inventory_value) as avg_snapshot_inventory_value,
-             count(*) filter (where stockout_flag) as stockout_snapshots,
-             count(*) filter (where overstock_flag) as overstock_snapshots from ie group by all),
-f as (select fiscal_year, fiscal_quarter, count(*) as shipment_count,
-             count(*) filter (where delayed_flag) as delayed_shipments, avg(delay_days) as avg_delay_days,
-             sum(short_shipped_units) as short_shipped_units from fd group by all)
-select s.fiscal_year, s.fiscal_quarter, s.total_transactions, s.sales_lines,
-       cast(s.units_sold as bigint) as units_sold, cast(s.gross_revenue as decimal(22,2)) as gross_revenue,
-       cast(s.net_sales_revenue as decimal(22,2)) as net_sales_revenue,
-       cast(s.gross_margin as decimal(22,2)) as gross_margin,
-       case when s.net_sales_revenue = 0 then null
-            else cast(s.gross_margin as double) / cast(s.net_sales_revenue as double) end as gross_margin_rate,
-       cast(s.markdown_loss as decimal(32,2)) as markdown_loss,
-       cast(coalesce(r.return_lines, 0) as bigint) as return_lines,
-       cast(coalesce(r.returned_units, 0) as bigint) as returned_units,
-       cast(coalesce(r.refund_amount, 0) as decimal(22,2)) as refund_amount,
-       cast(s.net_sales_revenue - coalesce(r.refund_amount, 0) as decimal(23,2)) as return_adjusted_revenue,
-       case when s.units_sold = 0 then null
-            else cast(coalesce(r.returned_units, 0) as double) / s.units_sold end as unit_return_rate,
-       cast(coalesce(sh.shrink_events, 0) as bigint) as shrink_events,
-       cast(coalesce(sh.shrink_units, 0) as bigint) as shrink_units,
-       cast(coalesce(sh.shrink_value, 0) as decimal(22,2)) as shrink_value,
-       cast(coalesce(sh.investigation_events, 0) as bigint) as investigation_events,
-       cast(s.gross_margin - coalesce(sh.shrink_value, 0) as decimal(23,2)) as shrink_adjusted_margin,
-       cast(coalesce(i.inventory_snapshots, 0) as bigint) as inventory_snapshots,
-       cast(coalesce(i.avg_snapshot_inventory_value, 0) as double) as avg_snapshot_inventory_value,
-       cast(coalesce(i.stockout_snapshots, 0) as bigint) as stockout_snapshots,
-       cast(coalesce(i.overstock_snapshots, 0) as bigint) as overstock_snapshots,
-       case when i.inventory_snapshots = 0 then null
-            else cast(i.stockout_snapshots as double) / i.inventory_snapshots end as stockout_snapshot_rate,
-       case when i.inventory_snapshots = 0 then null
-            else cast(i.overstock_snapshots as double) / i.inventory_snapshots end as overstock_snapshot_rate,
-       cast(coalesce(f.shipment_count, 0) as bigint) as shipment_count,
-       cast(coalesce(f.delayed_shipments, 0) as bigint) as delayed_shipments,
-       cast(coalesce(f.avg_delay_days, 0) as double) as avg_delay_days,
-       cast(coalesce(f.short_shipped_units, 0) as bigint) as short_shipped_units,
-       case when f.shipment_count = 0 then null
-            else cast(f.delayed_shipments as double) / f.shipment_count end as fulfillment_delay_rate,
-       cast(coalesce(s.markdown_loss, 0) + coalesce(r.refund_amount, 0) + coalesce(sh.shrink_value, 0)
-            as decimal(33,2)) as margin_at_risk
-from s
-left join r on s.fiscal_year = r.fiscal_year and s.fiscal_quarter = r.fiscal_quarter
-left join sh on s.fiscal_year = sh.fiscal_year and s.fiscal_quarter = sh.fiscal_quarter
-left join i on s.fiscal_year = i.fiscal_year and s.fiscal_quarter = i.fiscal_quarter
-left join f on s.fiscal_year = f.fiscal_year and s.fiscal_quarter = f.fiscal_quarter)) as row_count
+select 'mart_executive_summary' as model_name, (select count(*) from mart_executive_summary) as row_count
 union all
-select 'mart_return_shrink_leakage' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-cur as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by sales_id order by created_at desc) as rn
-        from fact_sales) where rn = 1
-), se as (
-    select s.*, f.fiscal_year, f.fiscal_quarter, st.store_name, st.region, st.store_format, p.category,
-           cast(s.quantity_sold * (s.unit_price - s.final_sale_price) as decimal(22,2)) as markdown_loss
-    from cur s
-    left join fcal f on s.date_id = f.date_id
-    left join dim_store st on s.store_id = st.store_id
-    left join dim_product p on s.product_id = p.product_id
-),
-re as (
-    select r.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(r.return_condition in ('Damaged', 'Unsellable'), false) as return_loss_flag
-    from (select distinct * from fact_return) r
-    left join fcal f on r.date_id = f.date_id
-    left join dim_product p on r.product_id = p.product_id
-),
-she as (
-    select e.*, f.fiscal_year, f.fiscal_quarter, p.category,
-           coalesce(e.shrink_reason in ('Theft', 'Organized Retail Crime'), false) as theft_related_flag
-    from fact_shrink_event e
-    left join fcal f on e.date_id = f.date_id
-    left join dim_product p on e.product_id = p.product_id
-),
-s as (select fiscal_year, fiscal_quarter, category, sum(quantity_sold) as units_sold,
-             sum(net_sales_revenue) as net_sales_revenue, sum(gross_margin) as gross_margin
-      from se group by all),
-r as (select fiscal_year, fiscal_quarter, category, count(*) as return_lines,
-             sum(returned_units) as returned_units, sum(refund_amount) as refund_amount,
-             sum(case when return_loss_flag then refund_amount else 0 end) as damaged_unsellable_refund_amount
-      from re group by all),
-sh as (select fiscal_year, fiscal_quarter, category, count(*) as shrink_events,
-              sum(shrink_units) as shrink_units, sum(estimated_shrink_value) as shrink_value,
-              sum(case when theft_related_flag then estimated_shrink_value else 0 end) as theft_related_shrink_value,
-              count(*) filter (where investigation_flag) as investigation_events
-       from she group by all)
-select s.fiscal_year, s.fiscal_quarter, s.category, cast(s.units_sold as bigint) as units_sold,
-       cast(s.net_sales_revenue as decimal(22,2)) as net_sales_revenue,
-       cast(s.gross_margin as decimal(22,2)) as gross_margin,
-       cast(coalesce(r.return_lines, 0) as bigint) as return_lines,
-       cast(coalesce(r.returned_units, 0) as bigint) as returned_units,
-       cast(coalesce(r.refund_amount, 0) as decimal(22,2)) as refund_amount,
-       cast(coalesce(r.damaged_unsellable_refund_amount, 0) as decimal(22,2)) as damaged_unsellable_refund_amount,
-       case when s.units_sold = 0 then null
-            else cast(coalesce(r.returned_units, 0) as double) / s.units_sold end as unit_return_rate,
-       cast(s.net_sales_revenue - coalesce(r.refund_amount, 0) as decimal(23,2)) as return_adjusted_revenue,
-       cast(coalesce(sh.shrink_events, 0) as bigint) as shrink_events,
-       cast(coalesce(sh.shrink_units, 0) as bigint) as shrink_units,
-       cast(coalesce(sh.shrink_value, 0) as decimal(22,2)) as shrink_value,
-       cast(coalesce(sh.theft_related_shrink_value, 0) as decimal(22,2)) as theft_related_shrink_value,
-       cast(coalesce(sh.investigation_events, 0) as bigint) as investigation_events,
-       cast(s.gross_margin - coalesce(sh.shrink_value, 0) as decimal(23,2)) as shrink_adjusted_margin,
-       cast(coalesce(r.refund_amount, 0) + coalesce(sh.shrink_value, 0) as decimal(23,2)) as return_shrink_leakage_value
-from s
-left join r on s.fiscal_year = r.fiscal_year and s.fiscal_quarter = r.fiscal_quarter and s.category = r.category
-left join sh on s.fiscal_year = sh.fiscal_year and s.fiscal_quarter = sh.fiscal_quarter and s.category = sh.category)) as row_count
+select 'mart_return_shrink_leakage' as model_name, (select count(*) from mart_return_shrink_leakage) as row_count
 union all
-select 'mart_inventory_health' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-ie as (
-    select i.inventory_snapshot_id, i.date_id, f.fiscal_year, f.fiscal_quarter, f.fiscal_week, i.store_id,
-           st.region, st.store_format, i.product_id, p.category, i.beginning_inventory_units,
-           i.ending_inventory_units, i.received_units, i.sold_units, i.returned_units, i.shrink_units,
-           i.beginning_inventory_units + i.received_units + i.returned_units as available_inventory_units,
-           case when i.beginning_inventory_units = 0 then null
-                else cast(i.sold_units as double) / i.beginning_inventory_units end as sell_through_rate,
-           i.stockout_flag, i.overstock_flag,
-           coalesce(i.sold_units > 0 and i.ending_inventory_units = 0, false) as hard_stockout_flag,
-           i.inventory_value,
-           case when i.sold_units = 0 then null
-                else cast(i.ending_inventory_units as double) / i.sold_units end as weeks_of_supply_proxy,
-           case when i.stockout_flag then 'Stockout Risk' when i.overstock_flag then 'Overstock Risk'
-                else 'Healthy' end as inventory_health_status
-    from fact_inventory_snapshot i
-    left join fcal f on i.date_id = f.date_id
-    left join dim_store st on i.store_id = st.store_id
-    left join dim_product p on i.product_id = p.product_id
-)
-select fiscal_year, fiscal_week, date_id, region, store_format, category,
-       count(*) as snapshot_count,
-       cast(sum(beginning_inventory_units) as bigint) as beginning_inventory_units,
-       cast(sum(received_units) as bigint) as received_units,
-       cast(sum(returned_units) as bigint) as returned_units,
-       cast(sum(sold_units) as bigint) as sold_units,
-       cast(sum(shrink_units) as bigint) as shrink_units,
-       cast(sum(ending_inventory_units) as bigint) as ending_inventory_units,
-       avg(cast(inventory_value as double)) as avg_inventory_value,
-       cast(sum(inventory_value) as decimal(22,2)) as cumulative_snapshot_inventory_value,
-       count(*) filter (where stockout_flag) as stockout_snapshots,
-       count(*) filter (where hard_stockout_flag) as hard_stockout_snapshots,
-       count(*) filter (where overstock_flag) as overstock_snapshots,
-       cast(count(*) filter (where stockout_flag) as double) / count(*) as stockout_rate,
-       cast(count(*) filter (where overstock_flag) as double) / count(*) as overstock_rate,
-       case when sum(beginning_inventory_units) = 0 then null
-            else cast(sum(sold_units) as double) / sum(beginning_inventory_units) end as sell_through_rate,
-       avg(weeks_of_supply_proxy) as avg_weeks_of_supply_proxy
-from ie
-group by all)) as row_count
+select 'mart_inventory_health' as model_name, (select count(*) from mart_inventory_health) as row_count
 union all
-select 'mart_fulfillment_reliability' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-)
-select fiscal_year, fiscal_quarter, fiscal_week, supplier_region, delay_risk_level,
-       supplier_reliability_band, category,
-       count(*) as shipment_count, count(distinct supplier_id) as supplier_count,
-       cast(sum(ordered_units) as bigint) as ordered_units, cast(sum(shipped_units) as bigint) as shipped_units,
-       cast(sum(delivered_units) as bigint) as delivered_units,
-       cast(sum(short_shipped_units) as bigint) as short_shipped_units,
-       count(*) filter (where delayed_flag) as delayed_shipments,
-       count(*) filter (where short_shipment_flag) as short_shipments,
-       cast(count(*) filter (where delayed_flag) as double) / count(*) as delay_rate,
-       1 - cast(count(*) filter (where delayed_flag) as double) / count(*) as on_time_delivery_rate,
-       cast(count(*) filter (where short_shipment_flag) as double) / count(*) as short_shipment_rate,
-       avg(delay_days) as avg_delay_days, max(delay_days) as max_delay_days,
-       avg(actual_lead_time_days) as avg_actual_lead_time_days,
-       avg(actual_transit_days) as avg_actual_transit_days
-from fd
-group by all)) as row_count
+select 'mart_fulfillment_reliability' as model_name, (select count(*) from mart_fulfillment_reliability) as row_count
 union all
-select 'mart_supplier_performance' as model_name, (select count(*) from (with fc as (
-    select c.date_id, c.calendar_date, c.year, c.quarter, c.month, y.fiscal_year,
-           cast(date_diff('day', y.fy_start, c.calendar_date) // 7 + 1 as integer) as fiscal_week
-    from dim_calendar c
-    left join (values (2023, date '2023-01-29', date '2024-02-03'),
-                      (2024, date '2024-02-04', date '2025-02-01'),
-                      (2025, date '2025-02-02', date '2026-01-31')) y(fiscal_year, fy_start, fy_end)
-      on c.calendar_date between y.fy_start and y.fy_end
-),
-fcal as (
-    select *, cast(case when fiscal_week <= 13 then 1 when fiscal_week <= 26 then 2
-                        when fiscal_week <= 39 then 3 when fiscal_week is not null then 4 end as integer) as fiscal_quarter
-    from fc
-),
-fe as (
-    select sh.shipment_id, po.po_line_id, sh.purchase_order_id, sh.supplier_id, su.supplier_name,
-           su.supplier_region, su.delay_risk_level,
-           su.supplier_reliability_band,
-           su.reliability_score, sh.store_id, sh.product_id, p.category, po.order_date, sh.shipped_date,
-           sh.delivered_date, po.ordered_units, sh.shipped_units, sh.delivered_units,
-           sh.shipped_units - sh.delivered_units as short_shipped_units, sh.delayed_flag,
-           coalesce(sh.delivered_units < sh.shipped_units, false) as short_shipment_flag, sh.delay_days,
-           cast(date_diff('day', po.order_date, sh.delivered_date) as integer) as actual_lead_time_days,
-           cast(date_diff('day', sh.shipped_date, sh.delivered_date) as integer) as actual_transit_days,
-           case when sh.delayed_flag then 'Delayed'
-                when coalesce(sh.delivered_units < sh.shipped_units, false) then 'Short Shipped'
-                else 'On Time / Complete' end as fulfillment_status
-    from fact_shipment sh
-    left join fact_purchase_order po on sh.purchase_order_id = po.purchase_order_id
-    left join (select *, case when reliability_score >= 90 then 'Reliable' when reliability_score >= 80 then 'Moderate'
-                           else 'Unstable' end as supplier_reliability_band from dim_supplier) su
-      on sh.supplier_id = su.supplier_id
-    left join dim_product p on sh.product_id = p.product_id
-),
-fd as (
-    select fe.*, f.fiscal_year, f.fiscal_quarter, f.fiscal_week
-    from fe join fcal f on fe.delivered_date = f.calendar_date
-    where f.fiscal_year is not null
-),
-g as (
-    select fiscal_year, fiscal_quarter, supplier_id, supplier_name, supplier_region, delay_risk_level,
-           reliability_score, category,
-           count(*) as shipment_count, count(distinct store_id) as stores_served,
-           count(distinct product_id) as products_supplied,
-           cast(sum(ordered_units) as bigint) as ordered_units, cast(sum(shipped_units) as bigint) as shipped_units,
-           cast(sum(delivered_units) as bigint) as delivered_units,
-           cast(sum(short_shipped_units) as bigint) as short_shipped_units,
-           count(*) filter (where delayed_flag) as delayed_shipments,
-           count(*) filter (where short_shipment_flag) as short_shipments,
-           cast(count(*) filter (where delayed_flag) as double) / count(*) as delay_rate,
-           cast(count(*) filter (where short_shipment_flag) as double) / count(*) as short_shipment_rate,
-           avg(delay_days) as avg_delay_days, max(delay_days) as max_delay_days,
-           avg(actual_lead_time_days) as avg_actual_lead_time_days
-    from fd group by all
-)
-select *, case when delay_rate >= 0.25 then 'High Delay Concern'
-               when delay_rate >= 0.12 then 'Moderate Delay Concern' else 'Reliable' end as supplier_performance_status
-from g)) as row_count
+select 'mart_supplier_performance' as model_name, (select count(*) from mart_supplier_performance) as row_count
