@@ -7,12 +7,14 @@ nothing is collected here.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.fiscal import CALENDAR_END
-from shelfscope.operators import (inventory, pricing, propensity, quality, replenishment, reports,
-                                  staging)
+from shelfscope.operators import (commercial, inventory, pricing, propensity, quality,
+                                  replenishment, reports, staging, supply)
 from shelfscope.operators.current import current_sales_lines, distinct_returns
 from shelfscope.session import output_path, shared_dir
 from shelfscope.plans import warehouse as wh
@@ -278,6 +280,20 @@ def match_promotions(spark, base):
                                     t.dim_product, t.dim_calendar)
 
 
+def promotion_effect(spark, base):
+    t = Tables(spark, base)
+    return commercial.promotion_effect(t.fact_sales, t.dim_promotion, t.dim_product, t.dim_calendar)
+
+
+def margin_bridge(spark, base):
+    return commercial.margin_bridge(warehouse(spark, base).int_sales_enriched)
+
+
+def revenue_restatement(spark, base):
+    t = Tables(spark, base)
+    return commercial.revenue_restatement(t.fact_sales, t.dim_calendar)
+
+
 # inventory ledger and replenishment ---------------------------------------------
 
 def week_calendar(spark, base):
@@ -331,6 +347,42 @@ def replenishment_plan(spark, base):
                                             t.dim_supplier)
 
 
+def _movements(spark, base) -> DataFrame:
+    """Weekly movements, computed once for the several places that read them."""
+    shared_dir(spark)
+    return weekly_movements(spark, base).checkpoint()
+
+
+def _ledger(t: Tables, movements: DataFrame) -> DataFrame:
+    return inventory.inventory_ledger(inventory.stock_policy(movements, t.dim_product), movements,
+                                      inventory.week_calendar(t.dim_calendar), t.dim_product)
+
+
+def late_delivery_stockouts(spark, base):
+    t = Tables(spark, base)
+    return supply.late_delivery_stockouts(t.fact_shipment, _ledger(t, _movements(spark, base)),
+                                          inventory.week_calendar(t.dim_calendar), t.dim_product)
+
+
+def stock_transfer_plan(spark, base):
+    t = Tables(spark, base)
+    movements = _movements(spark, base)
+    last_week = inventory.week_starts(inventory.week_calendar(t.dim_calendar))[-1]
+    return supply.stock_transfer_plan(_ledger(t, movements), inventory.stock_policy(movements, t.dim_product),
+                                      t.dim_store, last_week)
+
+
+def demand_forecast(spark, base):
+    """Forecasts of the last 13 weeks beside what was sold; those of the next 13 are written as a table."""
+    t = Tables(spark, base)
+    shared_dir(spark)
+    sales = supply.weekly_sales(t.fact_sales, t.dim_calendar, t.dim_product).checkpoint()
+    weeks = inventory.week_starts(inventory.week_calendar(t.dim_calendar))
+    coming = supply.demand_forecast(sales, weeks, weeks[-1] + timedelta(days=7))
+    sinks.replace_table(coming, "forecast", "weekly_demand")
+    return supply.tested_forecast(sales, weeks)
+
+
 def delay_propensity(spark, base):
     t = Tables(spark, base)
     return propensity.delay_propensity(t.fact_purchase_order, t.dim_supplier, t.dim_product)
