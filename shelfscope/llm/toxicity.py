@@ -124,14 +124,16 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     At most ``max_rows`` labels take part, picked by a hash of the id, and of
     their documents those of at most ``max_chars`` characters, so what the
     driver receives is bounded. Labels without a document or a value are
-    ignored; an id labelled twice is toxic if any of its labels says so.
+    ignored; an id labelled twice is toxic if any of its labels says so, and of
+    several texts under one id the first in order takes part.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     rows = (documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-            .join(F.broadcast(chosen), "doc_id").toPandas()
-            .sort_values(["doc_id", "text"], ignore_index=True))
+            .join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toPandas()
+            .sort_values("doc_id", ignore_index=True))
     return train(list(rows["text"]), rows["toxic"].to_numpy() > 0)
 
 
