@@ -21,6 +21,7 @@ from shelfscope.llm.rows import text_key
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
+PIECE_WINDOWS = 100  # windows of a text searched together
 BLOCK_WINDOWS = 200_000  # windows broadcast at a time: some 30 MB
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,14 +59,23 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def find_windows(documents: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """Where the ``windows`` of ``length`` words occur: one row per document, place and window."""
-    rows = winnow(documents.select("doc_id", text_key().alias("text_key"), words(F.col("text")).alias("words")), length)
+    """Where the ``windows`` of ``length`` words occur: one row per document, place and window.
+
+    Texts are searched in short overlapping pieces, so the work grows with
+    their length and not with its square.
+    """
+    texts = documents.select("doc_id", text_key().alias("text_key"), words(F.col("text")).alias("words"))
+    cut = F.expr(f"""transform(sequence(0, greatest(0, size(words) - {length}), {PIECE_WINDOWS}),
+                 i -> struct(i as skipped, slice(words, i + 1, {PIECE_WINDOWS + length - 1}) as words))""")
+    rows = winnow(texts.select("doc_id", "text_key", F.explode(cut).alias("piece"))
+                  .select("doc_id", "text_key", "piece.skipped", "piece.words"), length)
     shared = (rows.select("*", F.explode(F.array_distinct("least")).alias("fingerprint"))
               .join(F.broadcast(windows.select("fingerprint").distinct()), "fingerprint", "left_semi"))
-    places = shared.select("doc_id", "text_key", "words", F.explode(
+    places = shared.select("doc_id", "text_key", "skipped", "words", F.explode(
         F.expr("filter(sequence(1, size(least)), i -> least[i - 1] = fingerprint)")).alias("first"))
     return (places.withColumn("window", F.array_join(F.slice("words", F.col("first"), F.lit(length)), " "))
             .join(F.broadcast(windows.select("window", "items")), "window")
+            .withColumn("first", F.col("first") + F.col("skipped"))
             .select("doc_id", "text_key", F.struct("first", (F.col("first") + length).alias("end")).alias("span"), "items"))
 
 

@@ -79,6 +79,14 @@ def test_contamination_matches_a_plain_search(spark):
     assert contamination.find_contamination(documents(spark), none).where("n_hit = 0").count() == len(TEXTS)
 
 
+def test_passages_are_found_wherever_they_start(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = [(n, " ".join(f"w{i}" for i in range(n)) + f" {passage} end") for n in (*range(85, 115), 190, 199, 200, 5000)]
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = contamination.find_contamination(documents(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found) == [(n, n + 13, 12) for n, _ in rows]
+
+
 PLAIN_KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -178,6 +186,7 @@ def test_toxicity_finds_unseen_documents_and_spellings(spark):
     docs = documents(spark, [(i, text(t, insults)) for i, t in enumerate(truth)] + [(None, None)])
     labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(truth[:400])] + [(None, 1), (5, None)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
+    assert np.array_equal(toxicity.fit(docs.unionByName(docs), labels).weights, model.weights)
     score = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
     assert len(score) == 601 and score[None] < 0.5
     assert np.mean([(score[i] >= 0.5) == truth[i] for i in range(400, 600)]) > 0.95
