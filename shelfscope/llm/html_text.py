@@ -25,6 +25,7 @@ HIDDEN = frozenset("head script style template noscript title iframe object svg
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset("html body article section header footer nav aside main div li dt dd tr caption form fieldset "
                            "address details summary figcaption hr option legend thead tbody tfoot".split())
+TABLE_PARTS = frozenset("thead tbody tfoot tr td th".split())
 # An opening tag ends these elements, up to the nearest element of the second set.
 CLOSES = {
     "li": ({"li", "p"}, {"ul", "ol"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
@@ -33,7 +34,8 @@ CLOSES = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*>|<[!?][^>]*>""", re.S)
-UNSEEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|type\s*=\s*["']?hidden|style\s*=[^>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!|;|$)", re.I)
 
 
 @dataclass
@@ -43,6 +45,16 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
+def unseen(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: by the name ``hidden`` or by their style."""
+    if not re.search("hidden|style", attributes, re.I):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or name.lower() == "style" and UNSEEN_STYLE.search(unescape("".join(values))):
+            return True
+    return False
+
+
 def build_tree(html: str) -> Element:
     """The page as elements and texts, with implied end tags."""
     root = Element("html")
@@ -71,7 +83,7 @@ def build_tree(html: str) -> Element:
         elif tag in BLOCK:
             close({"p"}, BLOCK - {"p"})
             close({"head"}, {"body"})
-        node = Element(tag, tag in HIDDEN or UNSEEN.search(m[3]) is not None)
+        node = Element(tag, tag in HIDDEN or unseen(m[3]))
         stack[-1].children.append(node)
         if tag in ("script", "style"):
             end = re.compile(rf"</{tag}[^>]*>", re.I).search(html, at)
@@ -112,15 +124,31 @@ class Layout:
             self.space = text[-1].isspace()
 
 
-def rows_of(table: Element) -> list[list[Element]]:
-    found = []
-    for part in table.children:
-        if isinstance(part, Element) and not part.hidden:
-            if part.tag == "tr":
-                found.append([c for c in part.children if isinstance(c, Element) and not c.hidden and c.tag in ("td", "th")])
-            elif part.tag in ("thead", "tbody", "tfoot"):
-                found += rows_of(part)
-    return found
+def take_rows(node: Element, rows: list[list[Element]], row: list[Element] | None = None) -> list[Element | str]:
+    """Add the cells below a table or a part of it to ``rows``, and return what lies outside them.
+
+    As in a browser, a cell belongs to its row even if another element, such as
+    a form, stands between them.
+    """
+    outside: list[Element | str] = []
+    for child in node.children:
+        if isinstance(child, str) or child.tag == "table":
+            outside.append(child)
+        elif child.tag in HIDDEN or child.hidden and child.tag in TABLE_PARTS:
+            continue
+        elif child.tag in ("td", "th"):
+            if row is None:
+                rows.append(row := [])
+            row.append(child)
+            outside.append(" ")
+        elif child.tag in TABLE_PARTS:
+            row = None
+            if child.tag == "tr":
+                rows.append([])
+            outside += [" ", *take_rows(child, rows, rows[-1] if child.tag == "tr" else None)]
+        else:
+            outside.append(Element(child.tag, child.hidden, take_rows(child, rows, row)))
+    return outside
 
 
 def render(node: Element, page: Layout, as_is: bool = False) -> None:
@@ -155,10 +183,14 @@ def render(node: Element, page: Layout, as_is: bool = False) -> None:
 
 
 def render_table(table: Element, page: Layout) -> None:
-    """Cells of one line each are aligned in columns; others follow one another as blocks."""
-    render(Element("div", children=[c for c in table.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")]), page)
+    """Cells of one line each are aligned in columns; others follow one another as blocks.
+
+    What the table holds outside its cells comes first.
+    """
+    rows: list[list[Element]] = []
+    render(Element("div", children=take_rows(table, rows)), page)
     cells = []
-    for row in rows_of(table):
+    for row in rows:
         cells.append([])
         for cell in row:
             inner = Layout()

@@ -145,6 +145,20 @@ def test_visible_text_keeps_the_layout():
     assert html_text.visible_text("<a title='never closed>x</a> y") is not None
 
 
+def test_only_hidden_elements_are_left_out():
+    for shown in ('class="mt-2 hidden md:block"', 'title="the hidden truth"', "data-type=hidden", 'alt="style=display:none"', "aria-hidden=true"):
+        assert html_text.visible_text(f"<p {shown}>a</p>") == "a"
+    for unseen in ("hidden", 'class="x" HIDDEN=""', "style='color:red; Display : none'", "style=visibility:hidden", 'style="display:none!important"'):
+        assert html_text.visible_text(f"<p {unseen}>a</p>b") == "b"
+
+
+def test_tables_keep_what_lies_outside_their_cells():
+    cells = "<td>a</td><td>b</td>"
+    assert html_text.visible_text(f"<table><tr><form>{cells}</form></tr><tr>{cells}</tr></table>") == "a  b\na  b"
+    assert html_text.visible_text(f"<table><tbody>one<form><tr>{cells}</tr></form><tr><b>two</b>{cells}</tr></tbody></table>") == "one\ntwo\na  b\na  b"
+    assert html_text.visible_text(f"<table>{cells}<tr hidden><td>c</tr></table>") == "a  b"
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (None, None), (2, "")], "page_id long, html string")
     assert sorted(r.text for r in html_text.extract_text(pages).collect()) == ["", "", "a"]
