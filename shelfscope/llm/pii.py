@@ -2,8 +2,8 @@
 
 Patterns propose spans, validators confirm them (Luhn for cards, mod-97 for
 bank accounts, number ranges and digit counts for the rest), and words that
-stand shortly before a span raise its score. Everything runs as column
-expressions.
+stand shortly before or after a span raise its score. The members of a list
+share the words at both its ends. Everything runs as column expressions.
 
 Defined results: NULL counts as the empty text. Spans of one kind never
 overlap; spans of different kinds may. Offsets count code points, ends are
@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 CONTEXT_CHARS = 40
+# What may stand between two members of a list.
+LISTED = r"(?i)^[^\p{L}\p{N}]*+(?:(?:and|or|und|oder|et|ou|y|o)[^\p{L}\p{N}]++)?$"
 
 
 @dataclass(frozen=True)
@@ -81,32 +83,58 @@ def valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def beside(found: Column, gaps: Column, after: bool) -> Column:
+    """The text just before each match, or just after it, whatever other matches it holds.
+
+    ``gaps`` has the text between each match and the one before it, or after it.
+    Members of a list all get the text beside the whole list.
+    """
+    pairs = F.arrays_zip(found.alias("match"), gaps.alias("gap"))
+    start = F.struct(F.lit(None).cast("string").alias("last"), F.lit("").alias("side"), F.array().cast("array<string>").alias("sides"))
+
+    def step(acc: Column, pair: Column) -> Column:
+        near = F.coalesce(acc["last"], F.lit(""))
+        wider = (F.left(F.concat(pair["gap"], near, acc["side"]), F.lit(CONTEXT_CHARS)) if after
+                 else F.right(F.concat(acc["side"], near, pair["gap"]), F.lit(CONTEXT_CHARS)))
+        side = F.when(acc["last"].isNotNull() & pair["gap"].rlike(LISTED), acc["side"]).otherwise(wider)
+        return F.struct(pair["match"].alias("last"), side.alias("side"), F.concat(acc["sides"], F.array(side)).alias("sides"))
+
+    sides = F.aggregate(F.reverse(pairs) if after else pairs, start, step, lambda acc: acc["sides"])
+    return F.reverse(sides) if after else sides
+
+
 def matches(text: Column, kind: Kind) -> Column:
-    """Array of ``start``, ``end``, ``match`` and the text just ``before``, for every match of the pattern.
+    """Array of ``start``, ``end``, ``match`` and the text ``around`` it, for every match of the pattern.
 
     Splitting at the pattern gives what lies between the matches, and the
     lengths of both give the offsets.
     """
-    between, found = F.split(text, kind.pattern), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.arrays_zip(found.alias("match"), F.slice(between, F.lit(1), F.size(found)).alias("gap"))
+    parts = F.struct(F.split(text, kind.pattern).alias("between"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(
-        "array<struct<start:bigint,end:bigint,match:string,before:string>>").alias("spans"))
+        "array<struct<start:bigint,end:bigint,match:string,around:string>>").alias("spans"))
 
     def step(acc: Column, pair: Column) -> Column:
-        gap, match = pair["gap"], pair["match"]
-        first = acc["at"] + F.length(gap)
-        span = F.struct(first.alias("start"), (first + F.length(match)).alias("end"), match.alias("match"),
-                        F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).alias("before"))
+        first = acc["at"] + F.length(pair["gap"])
+        span = F.struct(first.alias("start"), (first + F.length(pair["match"])).alias("end"), pair["match"].alias("match"),
+                        F.lower(F.concat_ws(" ", pair["before"], pair["after"])).alias("around"))
         return F.struct(span["end"].alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, start, step, lambda acc: acc["spans"])
+    def spans(part: Column) -> Column:
+        found, between = part["found"], part["between"]
+        gaps, next_gaps = F.slice(between, F.lit(1), F.size(found)), F.slice(between, F.lit(2), F.size(found))
+        pairs = F.arrays_zip(found.alias("match"), gaps.alias("gap"), beside(found, gaps, False).alias("before"),
+                             beside(found, next_gaps, True).alias("after"))
+        return F.aggregate(pairs, start, step, lambda acc: acc["spans"])
+
+    # A lambda's argument is computed once, however often it is used.
+    return F.element_at(F.transform(F.array(parts), spans), 1)
 
 
 def confirmed(text: Column, rank: int, kind: Kind) -> Column:
     """Spans of one kind whose match is valid and whose score suffices."""
 
     def judge(m: Column) -> Column:
-        near = F.when(m["before"].rlike(kind.context), 0.3).otherwise(0.0)
+        near = F.when(m["around"].rlike(kind.context), 0.3).otherwise(0.0)
         return F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(F.lit(1.0), F.lit(kind.score) + near).alias("score"))
 

@@ -119,6 +119,15 @@ def test_personal_data_matches_plain_patterns(spark):
             assert (kind in {s.kind for s in found[i]}) == any(sign in (text or "") for sign in signs)
 
 
+def test_context_counts_on_both_sides_and_for_whole_lists(spark):
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]  # made-up social-security numbers
+    texts = ["SSN: " + ", ".join(numbers), " and ".join(numbers) + " (SSN)", f"{numbers[0]} (SSN)", f"SSN {numbers[0]} of Ann, {numbers[1]} of Bo",
+             f"order {numbers[0]}, {numbers[1]}", f"SSN {numbers[0]}" + " far away" * 9 + f" {numbers[1]}"]
+    found = {r.doc_id: r.pii for r in pii.find_pii(documents(spark, list(enumerate(texts)))).collect()}
+    assert [len(found[i]) for i in range(len(texts))] == [20, 20, 1, 2, 0, 1]
+    assert [texts[0][s.start:s.end] for s in found[0]] == numbers
+
+
 def test_chat_logs_are_folded_and_read_back(spark):
     marks = r"<|end|> <\| <\\|x <|user|> \### Assistant: </turn> ok <"  # made-up text full of template marks
     log = [(1, 1, 0, "user|>", "delta", "Hel"), (1, 2, 0, "user|>", "delta", "lo"), (1, 3, 1, "assistant", "delta", "draft"),
