@@ -7,51 +7,115 @@ must also agree in wording: the words missing from it are listed, and a number
 or a license's name must not be among them.
 
 Defined results: a document without a notice has no row, one with several has
-several. NULL and empty texts have none.
+several. A notice that fits no known license is ``unknown``. NULL and empty
+texts have none.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
-from functools import cache
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-CUES = "licen[sc]e|copyright|permission is hereby|redistribut|warrant"
-
-# Wordings by which documents name their license.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "BSD-3-Clause": ("Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+CUES = "licen[sc]e|copyright|permission is hereby|permission to use|redistribut|warrant|public domain|creativecommons|under cc"
+# What makes a block a notice even if no known license fits.
+GRANT = (r"(?:licen[sc]ed|released|distributed|available|published|covered|governed|provided)\s+(?:under|by)\b[^.]*\blicen[sc]e|licen[sc]ed\s+under"
+         r"|subject\s+to\s+[^.]*\blicen[sc]e|permission\s+(?:is\s+hereby\s+granted|to\s+use)|redistribution\s+and\s+use|spdx-license-identifier")
+UNKNOWN = "unknown"
+
+# The names of each license in running text.
+TITLES = {
+    "Apache-2.0": ("Apache License, Version 2.0",), "MIT": ("MIT License",), "ISC": ("ISC License",), "0BSD": ("Zero-Clause BSD License", "0BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License",), "BSD-3-Clause": ("BSD 3-Clause License",), "BSD-4-Clause": ("BSD 4-Clause License",),
+    "GPL-2.0": ("GNU General Public License, version 2", "GPL v2"), "GPL-3.0": ("GNU General Public License, version 3", "GPL v3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1"), "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPL v3"), "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",), "MPL-2.0": ("Mozilla Public License, version 2.0",),
+    "EPL-1.0": ("Eclipse Public License, version 1.0",), "EPL-2.0": ("Eclipse Public License, version 2.0",),
+    "EUPL-1.2": ("European Union Public Licence, version 1.2", "EUPL 1.2"), "CDDL-1.0": ("Common Development and Distribution License, version 1.0",),
+    "Artistic-2.0": ("Artistic License 2.0",), "BSL-1.0": ("Boost Software License, Version 1.0",), "Zlib": ("zlib License",),
+    "Unlicense": ("Unlicense",), "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "CC0 1.0", "Creative Commons Zero 1.0 License"),
+} | {
+    f"CC-{short}-{version}": (f"CC {short} {version}", f"Creative Commons {long} {version} {scope} License")
+    for version, scope, no_derivatives in (("4.0", "International", "NoDerivatives"), ("3.0", "Unported", "NoDerivs"))
+    for short, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-ND", f"Attribution-{no_derivatives}"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", f"Attribution-NonCommercial-{no_derivatives}"))
+}
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+BSD_TEXT = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+# Passages of the license texts, and the headers that the licenses ask for.
+PASSAGES = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",),
+    "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies.",),
+    "BSD-2-Clause": (BSD_TEXT,),
+    "GPL-2.0": (GNU_HEADER.format("General Public License", "2"),), "GPL-3.0": (GNU_HEADER.format("General Public License", "3"),),
+    "LGPL-2.1": (GNU_HEADER.format("Lesser General Public License", "2.1"),), "LGPL-3.0": (GNU_HEADER.format("Lesser General Public License", "3"),),
+    "AGPL-3.0": (GNU_HEADER.format("Affero General Public License", "3"),),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "BSL-1.0": ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+                "documentation covered by this license",),
+    "Zlib": ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+             "redistribute it freely, subject to the following restrictions:",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
-NAMES = frozenset("apache mit gnu gpl lesser affero cc by sa nc nd bsd clause mozilla mpl creative commons".split())
+# Wordings by which documents name their license.
+NOTICES = {name: (*(f"{verb} under {'' if title.startswith('CC') else 'the '}{title}." for title in titles for verb in ("Licensed", "Released", "This work is licensed")),
+                  f"SPDX-License-Identifier: {name}", *PASSAGES.get(name, ()))
+           for name, titles in TITLES.items()}
+# Licenses that begin alike are told apart by a later clause.
+LATER_CLAUSES = (("BSD-4-Clause", r"all\s+advertising\s+materials"), ("BSD-3-Clause", r"neither\s+the\s+names?\b|endorse\s+or\s+promote"))
+CLAUSES_WITHIN = 2_000
+NAMES = frozenset("apache mit gnu gpl lesser affero cc by sa nc nd bsd clause mozilla mpl creative commons "
+                  "isc zero zlib boost eclipse epl european eupl artistic unlicense lgpl agpl documentation cddl attribution "
+                  "sharealike noncommercial noderivatives noderivs".split())
+WORD = "[a-z]+|[0-9]+"
 LEAST_SAVING = 0.3
 MOST_MISSING = 0.25
 
 
-@cache
-def compressors() -> list[tuple[str, str, zstandard.ZstdCompressor | None]]:
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    return [(name, text, zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=raw)))
-            for name, texts in NOTICES.items() for text in texts]
+class Matcher:
+    """Known notices, each with a compressor that has it as its dictionary."""
+
+    def __init__(self, templates: Mapping[str, tuple[str, ...]]):
+        raw = zstandard.DICT_TYPE_RAWCONTENT
+        self.known = [(name, text, zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=raw)))
+                      for name, texts in templates.items() for text in texts]
+        self.plain = zstandard.ZstdCompressor(level=19)
+        self.identify = lru_cache(4096)(self._identify)  # notices repeat from document to document
+
+    def _identify(self, block: str) -> tuple[str, float, list[str], int, int, str] | None:
+        """The notice that helps most to compress the block, its saving, its words that the block lacks, where it lies, and its text."""
+        data = block.lower().encode("utf-8", "replace")
+        alone = len(self.plain.compress(data))
+        ranked = sorted(((alone - len(c.compress(data))) / min(alone, len(text)), name, text) for name, text, c in self.known)
+        places = [(m.start(), m.end()) for m in re.finditer(WORD, block.lower())]
+        own = words(block)
+        for saving, name, text in reversed(ranked):
+            if saving < LEAST_SAVING:
+                return None
+            wanted = words(text)
+            same = SequenceMatcher(None, wanted, own, autojunk=False).get_matching_blocks()
+            kept = {i for m in same for i in range(m.a, m.a + m.size)}
+            missing = [w for i, w in enumerate(wanted) if i not in kept]
+            # Words put in between may name another license, as in "CC BY-NC" for "CC BY".
+            runs = [m for m in same if m.size]
+            added = [w for a, b in zip(runs, runs[1:]) for w in own[a.b + a.size:b.b]]
+            if len(missing) <= MOST_MISSING * len(wanted) and not any(w in NAMES or w.isdigit() for w in missing + added):
+                return name, saving, missing, places[runs[0].b][0], places[runs[-1].b + runs[-1].size - 1][1], text
+        return None
 
 
 def words(text: str) -> list[str]:
-    return re.findall(r"[a-z]+|[0-9]+", text.lower())
+    return re.findall(WORD, text.lower())
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
@@ -70,46 +134,53 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def identify(block: str) -> tuple[str, float, list[str]] | None:
-    """The notice that helps most to compress the block, its saving, and its words that the block lacks."""
-    data = block.encode("utf-8", "replace")
-    alone = len(zstandard.ZstdCompressor(level=19).compress(data))
-    ranked = sorted(((alone - len(c.compress(data))) / min(alone, len(text)), name, text) for name, text, c in compressors())
-    own = words(block)
-    for saving, name, text in reversed(ranked):
-        if saving < LEAST_SAVING:
-            return None
-        wanted = words(text)
-        same = SequenceMatcher(None, wanted, own, autojunk=False).get_matching_blocks()
-        kept = {i for m in same for i in range(m.a, m.a + m.size)}
-        missing = [w for i, w in enumerate(wanted) if i not in kept]
-        # Words put in between may name another license, as in "CC BY-NC" for "CC BY".
-        runs = [m for m in same if m.size]
-        added = [w for a, b in zip(runs, runs[1:]) for w in own[a.b + a.size:b.b]]
-        if len(missing) <= MOST_MISSING * len(wanted) and not any(w in NAMES or w.isdigit() for w in missing + added):
-            return name, saving, missing
-    return None
-
-
-def notices(text: str) -> Iterator[tuple[int, int, str, float, str]]:
-    """All notices of a text: line by line, or over several lines where no single one will do."""
+def by_clauses(text: str, end: int) -> str:
+    """Which license a text goes on with after the sentence that all BSD licenses begin with."""
+    rest = re.split(r"redistribution\s+and\s+use\s+in", text[end:end + CLAUSES_WITHIN], maxsplit=1, flags=re.I)[0]
+    return next((name for name, clause in LATER_CLAUSES if re.search(clause, rest, re.I)), "BSD-2-Clause")
+
+
+def notices(text: str, matcher: Matcher) -> Iterator[tuple[int, int, str, float, str]]:
+    """All notices of a text: line by line, then over the lines that are left between those."""
+
+    def together(lines: list[tuple[int, int]]) -> Iterator[tuple[int, int, tuple]]:
+        if not lines:
+            return
+        start, end = lines[0][0], lines[-1][1]
+        if hit := matcher.identify(text[start:end]):
+            first, last = start + hit[3], start + hit[4]
+            yield from together([line for line in lines if line[1] <= first])
+            own = [line for line in lines if line[1] > first and line[0] < last]
+            yield own[0][0], own[-1][1], hit
+            yield from together([line for line in lines if line[0] >= last])
+        elif re.search(GRANT, text[start:end], re.I):
+            yield start, end, (UNKNOWN, 0.0, [], 0, 0, "")
+
     for start, end in candidate_blocks(text):
-        lines = [(start + line.start(), start + line.end()) for line in re.finditer(r"[^\n]+", text[start:end])]
-        found = [(a, b, hit) for a, b in lines if (hit := identify(text[a:b]))]
-        if not found and len(lines) > 1 and (hit := identify(text[start:end])):
-            found = [(start, end, hit)]
-        for a, b, (name, saving, missing) in found:
-            yield a, b, name, saving, " ".join(missing)
+        found, left = [], []
+        for line in re.finditer(r"[^\n]+", text[start:end]):
+            a, b = start + line.start(), start + line.end()
+            if hit := matcher.identify(text[a:b]):
+                found += [*together(left), (a, b, hit)]
+                left = []
+            else:
+                left.append((a, b))
+        for a, b, (name, saving, missing, _, last, passage) in [*found, *together(left)]:
+            yield a, b, by_clauses(text, a + last) if passage == BSD_TEXT else name, saving, " ".join(missing)
+
 
+def find_licenses(documents: DataFrame, templates: Mapping[str, tuple[str, ...]] = NOTICES) -> DataFrame:
+    """One row per notice: ``doc_id``, ``license``, its block's ``start_char`` and ``end_char``, ``saving``, ``missing_words``.
 
-def find_licenses(documents: DataFrame) -> DataFrame:
-    """One row per notice: ``doc_id``, ``license``, its block's ``start_char`` and ``end_char``, ``saving``, ``missing_words``."""
+    ``templates`` has the wordings of each license by its name.
+    """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher(templates)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                rows += [(doc_id, *notice) for notice in notices(text)]
+                rows += [(doc_id, *notice) for notice in notices(text, matcher)]
             yield pd.DataFrame(rows, columns=["doc_id", "start_char", "end_char", "license", "saving", "missing_words"])
 
     # Ids travel as text: pandas would turn a column of integers with a NULL into floats.

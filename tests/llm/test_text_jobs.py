@@ -179,10 +179,25 @@ def test_licenses_are_told_apart_by_wording(spark):
             (6, None), (None, "Released under the MIT License."), (7, "Licensed under CC BY 4.0.\nReleased under the MIT License.")]
     found = licenses.find_licenses(documents(spark, rows)).collect()
     assert sorted(((r.doc_id, r.license) for r in found), key=sort_key) == sorted(
-        [(1, "Apache-2.0"), (3, "GPL-2.0"), (4, "CC-BY-NC-4.0"), (None, "MIT"), (7, "CC-BY-4.0"), (7, "MIT")], key=sort_key)
+        [(1, "Apache-2.0"), (2, "unknown"), (3, "GPL-2.0"), (4, "CC-BY-NC-4.0"), (None, "MIT"), (7, "CC-BY-4.0"), (7, "MIT")], key=sort_key)
     assert rows[0][1][found[0].start_char:found[0].end_char] == "Licensed under the Apache License, Version 2.0." or found[0].doc_id != 1
 
 
+def test_licenses_of_every_family_are_named(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
+    texts = {"This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"], "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+             "Licensed under the GNU Affero General Public License v3.": ["AGPL-3.0"], "Released under the ISC License.": ["ISC"], "Released under CC0 1.0.": ["CC0-1.0"],
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"], bsd: ["BSD-2-Clause"],
+             bsd + "2. Neither the name of the holder may be used to endorse products.": ["BSD-3-Clause"], "Licensed under the Example Source License.": ["unknown"],
+             "Released under the MIT License.\nThis work is licensed under the GNU General Public License,\nversion 2.": ["GPL-2.0", "MIT"]}
+    docs = documents(spark, list(enumerate(texts)))
+    found = licenses.find_licenses(docs).collect()
+    assert [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))] == list(texts.values())
+    own = licenses.find_licenses(docs, {"Example": ("Licensed under the Example Source License.",)}).where("license = 'Example'")
+    assert [r.doc_id for r in own.collect()] == [8]
+
+
 def test_urls_follow_the_longest_rule_then_the_models(spark):
     good = [f"https://www.news-{w}.org/world/{w}" for w in ("alpha", "beta", "gamma", "delta", "sigma", "omega") * 20]
     bad = [f"http://casino-{w}.com/de/win/{w}" for w in ("alpha", "beta", "gamma", "delta", "sigma", "omega") * 20]
