@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfscope.llm import contamination, exact_dedup, html_text, licenses, packing, pii, simhash, toxicity, url_filter
+from shelfscope.llm import contamination, exact_dedup, html_text, infill, licenses, packing, pii, simhash, toxicity, url_filter
 
 # Which hosts and paths to take or leave, where that is settled.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -72,3 +72,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to take each page, by its URL."""
     return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    done = infill.fill_in_middle(infill.store(table(spark, folder, "documents").select("doc_id", "text")))
+    return (done.withColumn("digests", infill.digests("rearranged.frames", "form"))
+            .select("doc_id", F.col("stored.n_lines").alias("n"), "form", "rearranged.prefix_chars", "rearranged.middle_chars", "digests.*"))
