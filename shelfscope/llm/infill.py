@@ -157,7 +157,10 @@ def digests(frames: str, form: str) -> Column:
 
 def read_text(frames: str) -> Column:
     """The text that frames hold."""
-    return F.pandas_udf(lambda rows: rows.map(lambda own: "".join(map(unpack, own))), "string", F.PandasUDFType.SCALAR)(frames)
+    def texts(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda own: "".join(map(unpack, own)))
+
+    return F.pandas_udf(texts, "string")(frames)
 
 
 def draws(doc_id: Column, seed: int, count: int = 4) -> list[Column]:
