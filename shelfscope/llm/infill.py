@@ -19,16 +19,20 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 FRAME_CHARS = 1 << 16
 PREFIX, SUFFIX, MIDDLE = MARKS = "<P>", "<S>", "<M>"
 
-STORE = "frames array<binary>, lines_before array<long>, chars_before array<long>, n_lines long, marked boolean"
+FRAMES, NUMBERS = pa.list_(pa.binary()), pa.list_(pa.int64())
+STORE = pa.struct({"frames": FRAMES, "lines_before": NUMBERS, "chars_before": NUMBERS, "n_lines": pa.int64(), "marked": pa.bool_()})
+REARRANGED = pa.struct({"frames": FRAMES, "prefix_chars": pa.int64(), "middle_chars": pa.int64()})
+DIGESTS = pa.struct({"output_sha256": pa.string(), "restored_sha256": pa.string()})
 
 
 def pack(text: str) -> bytes:
@@ -125,42 +129,26 @@ def sha256(frames: Iterable[bytes]) -> str:
     return digest.hexdigest()
 
 
-def _table(rows: Iterable[tuple], schema: str) -> pd.DataFrame:
-    names = [field.split()[0] for field in schema.split(", ")]
-    return pd.DataFrame(dict(zip(names, map(list, zip(*rows)))) or {name: [] for name in names}, dtype=object)
+def _add(function: Callable[..., object], result: pa.DataType, *columns: str | Column) -> Column:
+    """A column of ``function`` over others. Values are read from their Arrow batch one at a time."""
+    def over(*batch: pa.Array) -> pa.Array:
+        return pa.array((function(*(value.as_py() for value in row)) for row in zip(*batch)), result)
 
+    return F.arrow_udf(over, from_arrow_type(result))(*columns)
 
-def _stored(texts: pd.Series) -> pd.DataFrame:
-    return _table(map(store_text, texts), STORE)
 
-
-REARRANGED = "frames array<binary>, prefix_chars long, middle_chars long"
-
-
-def _rearranged(frames: pd.Series, lines: pd.Series, chars: pd.Series, n_lines: pd.Series, form: pd.Series,
-                first: pd.Series, second: pd.Series) -> pd.DataFrame:
-    return _table((rearrange(StoredText(*text), *how) for *text, how in
-                   zip(frames, lines, chars, n_lines, zip(form, first, second))), REARRANGED)
-
-
-DIGESTS = "output_sha256 string, restored_sha256 string"
-
-
-def _digests(frames: pd.Series, form: pd.Series) -> pd.DataFrame:
-    return _table(((sha256(own), sha256(restored(own, how))) for own, how in zip(frames, form)), DIGESTS)
+def _rearranged(frames: list[bytes], lines: list[int], chars: list[int], n_lines: int, form: str, first: int, second: int) -> tuple:
+    return rearrange(StoredText(frames, lines, chars, n_lines), form, first, second)
 
 
 def digests(frames: str, form: str) -> Column:
     """Digests of each rearranged text and of the original rebuilt from it."""
-    return F.pandas_udf(_digests, DIGESTS)(frames, form)
+    return _add(lambda own, how: (sha256(own), sha256(restored(own, how))), DIGESTS, frames, form)
 
 
 def read_text(frames: str) -> Column:
     """The text that frames hold."""
-    def texts(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda own: "".join(map(unpack, own)))
-
-    return F.pandas_udf(texts, "string")(frames)
+    return _add(lambda own: "".join(map(unpack, own)), pa.string(), frames)
 
 
 def draws(doc_id: Column, seed: int, count: int = 4) -> list[Column]:
@@ -171,7 +159,7 @@ def draws(doc_id: Column, seed: int, count: int = 4) -> list[Column]:
 
 def store(documents: DataFrame) -> DataFrame:
     """``documents`` with the seekable store of each ``text`` in its place."""
-    return documents.withColumn("stored", F.pandas_udf(_stored, STORE)("text")).drop("text")
+    return documents.withColumn("stored", _add(store_text, STORE, "text")).drop("text")
 
 
 def fill_in_middle(store: DataFrame, seed: int = 7, percent: int = 100, suffix_first_percent: int = 50) -> DataFrame:
@@ -185,5 +173,5 @@ def fill_in_middle(store: DataFrame, seed: int = 7, percent: int = 100, suffix_f
     cuts = one % (lines + 1), two % (lines + 1)
     form = (F.when((lines == 0) | F.col("stored.marked") | (chosen % 100 >= percent), "plain")
             .when(order % 100 < suffix_first_percent, "spm").otherwise("psm"))
-    return store.withColumn("form", form).withColumn("rearranged", F.pandas_udf(_rearranged, REARRANGED)(
-        "stored.frames", "stored.lines_before", "stored.chars_before", lines, "form", F.least(*cuts), F.greatest(*cuts)))
+    return store.withColumn("form", form).withColumn("rearranged", _add(
+        _rearranged, REARRANGED, "stored.frames", "stored.lines_before", "stored.chars_before", lines, "form", F.least(*cuts), F.greatest(*cuts)))
