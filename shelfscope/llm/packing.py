@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -29,6 +30,11 @@ LONGEST = 1024
 WORDS = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
 
+# Longer texts are searched for runs of white space that the word pattern can't take in one go.
+LONG = 500_000
+SPACES = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]++")
+
+
 @cache
 def encoder(ranks: str) -> tiktoken.Encoding:
     """The byte-level BPE whose tokens and ranks the file lists, one per line."""
@@ -37,6 +43,19 @@ def encoder(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of a text of any kind and length.
+
+    The last character of a run of white space belongs to the word behind it. So
+    the text can be cut before that character without a change of ids, and the
+    long run then ends its part.
+    """
+    if len(text) < LONG:
+        return encoding.encode_ordinary(text)
+    cuts = [run.end() - 1 for run in SPACES.finditer(text) if run.end() - run.start() > LONG // 2 and run.end() < len(text)]
+    return [token for start, end in zip([0, *cuts], [*cuts, len(text)]) for token in encoding.encode_ordinary(text[start:end])]
+
+
 def binary_pieces(length: int, longest: int = LONGEST) -> list[tuple[int, int]]:
     """Start and length of each piece: full ones first, then falling powers of two.
 
@@ -62,11 +81,11 @@ def pack(documents: DataFrame, ranks: str | None = None, longest: int = LONGEST,
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks).encode_ordinary
+        encoding = encoder(ranks)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text or ""), SEPARATOR], "<u4")
+                ids = np.array([*token_ids(text or "", encoding), SEPARATOR], "<u4")
                 for start, length in binary_pieces(len(ids), longest):
                     piece = ids[start:start + length]
                     rows.append((doc_id, start, length, zlib.crc32(piece), len(ids),
