@@ -3,8 +3,8 @@
 ``MarginRiskPipeline`` builds the feature table once (checkpointed in the
 shared folder, which cuts the long mart lineage and survives executor loss),
 fits the encoder on the training rows and exposes every later step as a
-lazily built, cached attribute. Model artefacts and published tables live
-under the shared folder too.
+lazily built, cached attribute. Models are saved together with their encoder,
+and reused only for the very version of the raw tables that they were fitted on.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import hashlib
 import json
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +21,13 @@ from shelfscope.functions.columns import join_same_keys
 from shelfscope.plans import explain, features as feat, model as mdl
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.session import output_path
-from shelfscope.sources import sinks
-from shelfscope.sources.tables import Tables
+from shelfscope.sources import sinks, versions
+from shelfscope.sources.tables import RAW_TABLES, Tables
 
 TRAIN_YEAR = 2023
 TEST_YEAR = 2024
+# The raw tables that features and labels come from.
+INPUT_TABLES = tuple(t for t in RAW_TABLES if t != "dim_promotion")
 
 
 class MarginRiskPipeline:
@@ -90,7 +91,13 @@ class MarginRiskPipeline:
     # encoding ------------------------------------------------------------
     @cached_property
     def encoder(self) -> mdl.Encoder:
-        return mdl.fit_encoder(self.train_rows)
+        """The encoder of all models of this input version."""
+        path = self.model_dir("encoder.json")
+        if self._exists(path):
+            return mdl.Encoder(**self._read_json(path))
+        fitted = mdl.fit_encoder(self.train_rows)
+        self._write_json(path, json.loads(fitted.to_json()))
+        return fitted
 
     @property
     def names(self) -> list[str]:
@@ -110,23 +117,19 @@ class MarginRiskPipeline:
         """The saved logistic model; fitted and saved first when there is none."""
         path = self.model_dir("logistic")
         if not self._exists(path):
-            self._fit_logistic()
+            return self.fit_logistic()
         return mdl.load_model("logistic_regression", path)
 
-    def _fit_logistic(self):
+    def fit_logistic(self):
+        """Fit the logistic model anew and save it."""
         model = mdl.train_logistic(self.encoded(self.train_rows), self.names)
         model.write().overwrite().save(self.model_dir("logistic"))
+        self.__dict__["logistic"] = model
         return model
 
     def _exists(self, path: str) -> bool:
         """Whether a model or file was saved there; only a missing path means no."""
-        try:
-            self.spark.read.text(path, recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True
+        return versions.read_or_none(lambda: self.spark.read.text(path, recursiveFileLookup=True)) is not None
 
     @cached_property
     def random_forest(self):
@@ -167,14 +170,18 @@ class MarginRiskPipeline:
             F.col("probability").alias("score"), F.col(feat.LABEL).alias("label"))
         return mdl.choose_threshold(mdl.precision_recall_curve(pairs))["threshold"]
 
+    @cached_property
+    def input_version(self) -> str:
+        return versions.input_version(self.spark, self.base, INPUT_TABLES)
+
     def model_dir(self, *parts: str) -> str:
-        """Model artefacts of this input folder (models fitted on other data are not reused)."""
-        tag = hashlib.sha1(self.base.encode()).hexdigest()[:12]
+        """Model artefacts of this version of the raw tables."""
+        tag = hashlib.sha1(f"{self.base} {self.input_version}".encode()).hexdigest()[:12]
         return output_path(self.spark, "models", "margin_risk", tag, *parts)
 
     def train_and_save(self) -> list[dict]:
         """Fit the three candidates, tune thresholds on the test year and save the chosen one."""
-        self.__dict__["logistic"] = self._fit_logistic()
+        self.fit_logistic()
         results = self.evaluate_candidates()
         best = mdl.select_model(results)
         for i, r in enumerate(results):

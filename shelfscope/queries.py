@@ -186,12 +186,16 @@ def derived_kpis(spark, base):
 
 # data checks -------------------------------------------------------------------
 
-def check_unique_keys(spark, base):
-    return quality.check_unique_keys(Tables(spark, base))
+def check_unique_keys(spark, base, strict: bool = False):
+    """Repeated keys; with ``strict``, any of them ends the run with an error."""
+    found = quality.check_unique_keys(Tables(spark, base))
+    return quality.require_empty(found, "check_unique_keys") if strict else found
 
 
-def check_accepted_values(spark, base):
-    return quality.check_accepted_values(Tables(spark, base))
+def check_accepted_values(spark, base, strict: bool = False):
+    """Values outside the declared lists; with ``strict``, any of them ends the run with an error."""
+    found = quality.check_accepted_values(Tables(spark, base))
+    return quality.require_empty(found, "check_accepted_values") if strict else found
 
 
 def check_relationships(spark, base):
@@ -458,9 +462,9 @@ def build_margin_risk_features(spark, base):
 # model ---------------------------------------------------------------------------
 
 def train_logistic(spark, base):
+    """Fits the model anew on every call; the jobs that explain or score with it use the saved one."""
     p = pipeline(spark, base)
-    p.logistic.write().overwrite().save(p.model_dir("candidates", "logistic_regression"))
-    return model.coefficient_table(p.logistic, p.names, spark)
+    return model.coefficient_table(p.fit_logistic(), p.names, spark)
 
 
 def train_random_forest(spark, base):

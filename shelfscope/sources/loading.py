@@ -1,8 +1,8 @@
 """Loading jobs: read raw inputs with their declared schemas and replace the raw tables.
 
 Inputs are read with the declared schema and fail on a missing file or a
-value that does not fit its type (CSV in ``FAILFAST`` mode; Parquet rejects a
-type it cannot read as declared). Each raw table is replaced whole; a table
+value that does not fit its type (CSV values must be written as their type's
+values are; Parquet rejects a type it cannot read as declared). Each raw table is replaced whole; a table
 without a ``created_at`` column gets one load time shared by every row of the
 run, so a rerun leaves the same rows. Nothing is cleaned or deduplicated.
 """
@@ -14,12 +14,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType, StructType
 
 from shelfscope.functions.columns import ratio, true_count
 from shelfscope.operators import quality, reports
 from shelfscope.operators.current import current_sales_lines
-from shelfscope.sources import sinks
+from shelfscope.sources import sinks, versions
 from shelfscope.sources.tables import DIMENSIONS, RAW_SCHEMAS, read_table
 
 RAW = "raw"
@@ -39,23 +39,39 @@ def read_raw_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     wanted = [f for f in schema.fields if f.name != "created_at" or f.name in names]
     if sorted(names) != sorted(f.name for f in wanted):
         raise ValueError(f"{path}: its columns are {', '.join(sorted(names))}; {table} has {', '.join(sorted(schema.names))}")
-    by_name = {f.name: f for f in wanted}
-    return (reader.schema(StructType([by_name[n] for n in names])).option("mode", "FAILFAST")
-            .csv(path).select(*[f.name for f in wanted]))
+    text = reader.schema(", ".join(f"`{n}` string" for n in names)).option("mode", "FAILFAST").csv(path)
+    return text.select(*[_fitting(f.name, f.dataType, table) for f in wanted])
+
+
+def _fitting(name: str, kind: DataType, table: str) -> F.Column:
+    """The value of a text column in its own type; one that would be rounded, cut or misread is an error."""
+    value = F.col(name)
+    if isinstance(kind, StringType):
+        return value
+    if isinstance(kind, DecimalType):
+        form = rf"[+-]?\d+(\.\d{{0,{kind.scale}}}0*)?"
+    elif isinstance(kind, IntegralType):
+        form = r"[+-]?\d+"
+    elif isinstance(kind, BooleanType):
+        form = "(?i:true|false)"
+    else:
+        form = r"\d{4}-\d\d-\d\d" + r"[T ]\d\d:\d\d:\d\d(\.\d{1,6})?" * (not isinstance(kind, DateType))
+    typed = value.try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit(f"malformed value in {table}.{name}, which is {kind.simpleString()}: "), value))
+    return F.when(value.isNull() | (value.rlike(f"^{form}$") & typed.isNotNull()), typed).otherwise(wrong).alias(name)
 
 
 def load_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Replace all raw tables from ``<folder>/<table>.csv`` and profile every column of what arrived.
 
-    All files are read to the end before any table is replaced, so a bad value
-    leaves every raw table as it was.
+    The new tables become current together, once all are written. So a load that
+    fails, be it by a bad value or while writing, leaves every raw table as it was.
     """
     frames = {t: read_raw_csv(spark, t, f"{folder.rstrip('/')}/{t}.csv") for t in RAW_SCHEMAS}
-    for df in frames.values():
-        df.write.format("noop").mode("overwrite").save()
     at, parts = load_time(), []
+    versions.switch(spark, RAW, {table: sinks.write_version(_stamped(df, at), RAW, table) for table, df in frames.items()})
     for table, df in frames.items():
-        stored = refresh_table(df, table, at)
+        stored = sinks.read_back(spark, RAW, table)
         found = []
         for f in stored.select(*df.columns).schema.fields:
             low, high = (_as_text(g(f.name), f.dataType.simpleString()) for g in (F.min, F.max))
@@ -84,11 +100,13 @@ def load_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _stamped(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    return df if "created_at" in df.columns else sinks.stamp_load_time(df, loaded_at)
+
+
 def refresh_table(df: DataFrame, table: str, loaded_at: dt.datetime) -> DataFrame:
     """Replace a raw table with ``df``; returns the stored table."""
-    if "created_at" not in df.columns:
-        df = sinks.stamp_load_time(df, loaded_at)
-    sinks.replace_table(df, RAW, table)
+    sinks.replace_table(_stamped(df, loaded_at), RAW, table)
     return sinks.read_back(df.sparkSession, RAW, table)
 
 
