@@ -113,7 +113,7 @@ def class_weights(train: DataFrame, label: str = LABEL) -> dict[int, float]:
     return {k: n / (len(counts) * v) for k, v in counts.items()}
 
 
-def _vectors(df: DataFrame, names: list[str]) -> DataFrame:
+def with_vectors(df: DataFrame, names: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol="features",
                            handleInvalid="keep").transform(df)
 
@@ -134,7 +134,7 @@ def train_logistic(train_encoded: DataFrame, names: list[str]) -> LogisticRegres
     total (``n`` for balanced weights), hence ``regParam = 1 / n``."""
     weights = class_weights(train_encoded)
     n = train_encoded.count()
-    data = _vectors(_weighted(train_encoded, weights), names)
+    data = with_vectors(_weighted(train_encoded, weights), names)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
                             regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
                             maxIter=1000, tol=1e-10, fitIntercept=True, family="binomial")
@@ -149,7 +149,7 @@ def coefficient_table(model: LogisticRegressionModel, names: list[str], spark) -
 
 def train_random_forest(train_unscaled: DataFrame, names: list[str]):
     """300 trees, depth 8, at least 5 rows per leaf, balanced weights, seed 42."""
-    data = _vectors(_weighted(train_unscaled, class_weights(train_unscaled)), names)
+    data = with_vectors(_weighted(train_unscaled, class_weights(train_unscaled)), names)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w",
                                 numTrees=300, maxDepth=8, minInstancesPerNode=5, seed=42,
                                 featureSubsetStrategy="sqrt")
@@ -158,7 +158,7 @@ def train_random_forest(train_unscaled: DataFrame, names: list[str]):
 
 def train_gradient_boosting(train_unscaled: DataFrame, names: list[str]):
     """200 rounds of depth-3 trees, learning rate 0.05, log-loss, unweighted, seed 42."""
-    data = _vectors(train_unscaled.withColumn("label", F.col(LABEL).cast("double")), names)
+    data = with_vectors(train_unscaled.withColumn("label", F.col(LABEL).cast("double")), names)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=200, stepSize=0.05,
                         maxDepth=3, seed=42, lossType="logistic")
     return gbt.fit(data)
@@ -166,7 +166,7 @@ def train_gradient_boosting(train_unscaled: DataFrame, names: list[str]):
 
 def positive_probability(model, encoded: DataFrame, names: list[str],
                          out: str = "probability") -> DataFrame:
-    scored = model.transform(_vectors(encoded, names))
+    scored = model.transform(with_vectors(encoded, names))
     keep = [c for c in encoded.columns if c not in names]
     return scored.select(*keep, vector_to_array("probability")[1].alias(out))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import join_same_keys
-from shelfscope.plans import explain, features as feat, model as mdl
+from shelfscope.plans import explain, features as feat, model as mdl, tree_shap
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.session import output_path
 from shelfscope.sources import sinks, versions
@@ -133,11 +133,23 @@ class MarginRiskPipeline:
 
     @cached_property
     def random_forest(self):
-        return mdl.train_random_forest(self.encoded(self.train_rows, scale=False), self.names)
+        return self._saved_trees("random_forest")
 
     @cached_property
     def gradient_boosting(self):
-        return mdl.train_gradient_boosting(self.encoded(self.train_rows, scale=False), self.names)
+        return self._saved_trees("gradient_boosting")
+
+    def _saved_trees(self, name: str):
+        path = self.model_dir(name)
+        return mdl.load_model(name, path) if self._exists(path) else self.fit_trees(name)
+
+    def fit_trees(self, name: str):
+        """Fit a tree model anew and save it."""
+        train = {"random_forest": mdl.train_random_forest, "gradient_boosting": mdl.train_gradient_boosting}[name]
+        model = train(self.encoded(self.train_rows, scale=False), self.names)
+        model.write().overwrite().save(self.model_dir(name))
+        self.__dict__[name] = model
+        return model
 
     def candidate(self, name: str):
         return getattr(self, {"logistic_regression": "logistic",
@@ -182,12 +194,13 @@ class MarginRiskPipeline:
     def train_and_save(self) -> list[dict]:
         """Fit the three candidates, tune thresholds on the test year and save the chosen one."""
         self.fit_logistic()
+        self.fit_trees("random_forest")
+        self.fit_trees("gradient_boosting")
         results = self.evaluate_candidates()
         best = mdl.select_model(results)
         for i, r in enumerate(results):
             r["selected"] = i == best
         chosen = results[best]
-        self.candidate(chosen["model"]).write().overwrite().save(self.model_dir("model"))
         meta = {"model": chosen["model"], "threshold": chosen["threshold"],
                 "encoded_features": self.names, "numeric_features": self.encoder.numeric,
                 "categorical_features": self.encoder.categorical,
@@ -215,7 +228,7 @@ class MarginRiskPipeline:
         if not self._exists(self.model_dir("model_metadata.json")):
             self.train_and_save()
         meta = self._read_json(self.model_dir("model_metadata.json"))
-        return meta, mdl.load_model(meta["model"], self.model_dir("model"))
+        return meta, self.candidate(meta["model"])
 
     # scoring -------------------------------------------------------------
     @cached_property
@@ -251,22 +264,30 @@ class MarginRiskPipeline:
     def drivers(self) -> DataFrame:
         return explain.top_drivers(self.shap_wide, self.names)
 
-    def explained(self, predictions: DataFrame | None = None) -> DataFrame:
-        preds = self.predictions if predictions is None else predictions
-        # The drivers are those of the logistic model, so its own probability stands beside them.
-        own = self.probabilities("logistic_regression", self.labelled).select(
-            *feat.KEYS, F.col("probability").alias("explained_probability"))
-        explained = explain.explained_predictions(preds, self.drivers) \
-            .withColumn("explained_model", F.lit("logistic_regression"))
-        return join_same_keys(explained, own, list(feat.KEYS), "left")
+    def tree_shap(self, name: str) -> tuple[DataFrame, float]:
+        """Shapley values of a tree model for every feature row, one column per encoded feature, and their base value."""
+        model = self.candidate(name)
+        trees = tree_shap.saved_trees(self.spark, name, self.model_dir(name), model.treeWeights)
+        return tree_shap.explain(name, model, trees, self.encoded(self.labelled.select(*self.features.columns), scale=False), self.names), trees.base
+
+    @cached_property
+    def selected_shap(self) -> DataFrame:
+        """Attributions of the model that gives the predictions, one column per encoded feature."""
+        name = self.saved()[0]["model"]
+        return self.shap_wide if name == "logistic_regression" else self._materialise(self.tree_shap(name)[0].drop("prediction"))
+
+    @cached_property
+    def explained(self) -> DataFrame:
+        """The predictions with the drivers of the model that made them."""
+        return explain.explained_predictions(self.predictions, explain.top_drivers(self.selected_shap, self.names), self.names)
 
     def publish(self) -> DataFrame:
         """Replace the three published tables with one shared load time; return a summary."""
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         tables = {
             "margin_risk_predictions": self.predictions,
-            "margin_risk_explained_predictions": self.explained(),
-            "margin_risk_feature_importance": explain.feature_importance(self.shap_long),
+            "margin_risk_explained_predictions": self.explained,
+            "margin_risk_feature_importance": explain.feature_importance(explain.shap_long(self.selected_shap, self.names)),
         }
         counts = []
         for name, df in tables.items():

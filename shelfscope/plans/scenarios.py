@@ -8,12 +8,12 @@ scenarios and needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import join_same_keys, sigmoid
 from shelfscope.functions.stats import exact_percentiles_by
-from shelfscope.plans.explain import DEFAULT_ACTION
+from shelfscope.plans.explain import DEFAULT_ACTION, feature_label
 from shelfscope.plans.features import KEYS
 from shelfscope.plans.model import risk_band
 
@@ -160,54 +160,28 @@ def scenario_contributions(rows: DataFrame, k: int = 5,
 
 
 def lever_ranges(features: DataFrame, rows: DataFrame) -> DataFrame:
-    """Plausible slider bounds per row, scenario and lever.
+    """How far each lever can plausibly go within a year, per row, scenario and lever.
 
-    From the population's P5 and P95 (exact), the row's current value and the
-    scenario's value. Rates: ``[max(0, 0.8 min), min(1, 1.25 max)]``; other
-    levers: ``[max(0, 0.75 min), max(1.25 P95, current, preset, 1)]``. The
-    stress preset widens rates to [0, 1] and others to
-    ``[0, max(1.5 P95, 1.5 current, 1.5 preset, 5)]``.
+    The measure is how store-categories really moved from one fiscal year to the
+    next: the bounds are the current value plus the exact 5th and 95th percentile
+    of those changes. They always include the current and the scenario's value, and
+    stay within what the lever can be. Without two years in a row there is nothing
+    to go by, and they are just these two values.
     """
-    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in LEVERS)
-    long = features.selectExpr(f"stack({len(LEVERS)}, {stack}) as (lever, value)")
-    pct = exact_percentiles_by(long, "lever", "value", [0.05, 0.95])
-    items = F.array(*[F.struct(
-        F.lit(c).alias("lever"), F.lit(c in RATE_LEVERS).alias("is_rate"),
-        F.coalesce(F.col(f"b_{c}"), F.lit(0.0)).alias("current"),
-        F.coalesce(F.col(f"a_{c}"), F.lit(0.0)).alias("preset"),
-        F.lit(pct.get(c, [None, None])[0]).cast("double").alias("p05"),
-        F.lit(pct.get(c, [None, None])[1]).cast("double").alias("p95")) for c in LEVERS])
-    x = rows.select(*KEYS, "scenario", F.inline(items))
-    cur, pre, p05, p95 = (F.col(c) for c in ("current", "preset", "p05", "p95"))
-    stress = F.col("scenario") == STRESS
-    empty = p05.isNull()
-    rate_lo = F.greatest(F.lit(0.0), F.least(p05, cur, pre) * 0.80)
-    rate_hi = F.least(F.lit(1.0), F.greatest(p95, cur, pre) * 1.25)
-    rate_hi = F.when(rate_hi <= rate_lo, F.least(F.lit(1.0), rate_lo + 0.05)).otherwise(rate_hi)
-    other_lo = F.greatest(F.lit(0.0), F.least(p05, cur, pre) * 0.75)
-    other_hi = F.greatest(p95 * 1.25, cur, pre, F.lit(1.0))
-    other_hi = F.when(other_hi <= other_lo, other_lo + 1.0).otherwise(other_hi)
-    wide_hi = F.greatest(p95 * 1.5, cur * 1.5, pre * 1.5, F.lit(5.0))
-    empty_hi = F.greatest(cur, pre, F.lit(1.0)) * 1.5
-    is_rate = F.col("is_rate")
-    low = (F.when(is_rate & (empty | stress), 0.0).when(is_rate, rate_lo)
-            .when(empty | stress, 0.0).otherwise(other_lo))
-    high = (F.when(is_rate & (empty | stress), 1.0).when(is_rate, rate_hi)
-             .when(empty, empty_hi).when(stress, wide_hi).otherwise(other_hi))
-    return x.select(*KEYS, "scenario", "lever", "current", "preset", low.alias("low"),
-                    high.alias("high"))
-
-
-LEVER_LABELS = {
-    "inventory_stockout_rate": "Inventory stockout rate",
-    "inventory_overstock_rate": "Inventory overstock rate",
-    "avg_weeks_of_supply": "Average weeks of supply",
-    "refund_rate_value": "Refund value rate",
-    "shrink_rate_value": "Shrink value rate",
-    "markdown_loss_rate": "Markdown loss rate",
-    "supplier_avg_lead_time_days": "Supplier average lead time days",
-    "fulfillment_avg_lead_time_days": "Fulfillment average lead time days",
-}
+    before = Window.partitionBy("store_id", "category").orderBy("fiscal_year")
+    moves = features.select(
+        (F.col("fiscal_year") - F.lag("fiscal_year").over(before)).alias("years"),
+        *[(F.col(c) - F.lag(c).over(before)).cast("double").alias(c) for c in LEVERS]).where("years = 1")
+    usual = exact_percentiles_by(moves.unpivot("years", list(LEVERS), "lever", "value"), "lever", "value", [0.05, 0.95])
+    bounds = []
+    for lever in LEVERS:
+        down, up = (move or 0.0 for move in usual.get(lever, (0.0, 0.0)))
+        now, then = (F.coalesce(F.col(f"{side}_{lever}"), F.lit(0.0)) for side in "ba")
+        most = F.lit(1.0 if lever in RATE_LEVERS else float("inf"))
+        bounds.append(F.struct(F.lit(lever).alias("lever"), now.alias("current"), then.alias("preset"),
+                               F.greatest(F.lit(0.0), F.least(now + down, now, then)).alias("low"),
+                               F.least(most, F.greatest(now + up, now, then)).alias("high")))
+    return rows.select(*KEYS, "scenario", F.inline(F.array(*bounds)))
 
 
 def money_text(value: F.Column) -> F.Column:
@@ -230,7 +204,7 @@ def scenario_reports(scored: DataFrame, levers: DataFrame, features: DataFrame,
     ``actions`` holds a ``recommended_action`` per row (keys). Up to three
     changed levers are named, in the order of ``LEVERS``.
     """
-    label = F.create_map(*[x for k, v in LEVER_LABELS.items() for x in (F.lit(k), F.lit(v))])
+    label = F.create_map(*[F.lit(x) for lever in LEVERS for x in (lever, feature_label(lever))])
     order = F.create_map(*[x for i, k in enumerate(LEVERS) for x in (F.lit(k), F.lit(i))])
     moved = levers.groupBy(*KEYS, "scenario").agg(F.sort_array(F.collect_list(F.struct(
         order[F.col("lever")].alias("o"), label[F.col("lever")].alias("l")))).alias("_changed"))

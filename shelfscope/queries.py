@@ -469,14 +469,14 @@ def train_logistic(spark, base):
 
 def train_random_forest(spark, base):
     p = pipeline(spark, base)
-    p.random_forest.write().overwrite().save(p.model_dir("candidates", "random_forest"))
+    p.fit_trees("random_forest")
     return p.probabilities("random_forest", p.labelled).select(
         "fiscal_year", "store_id", "category", "probability")
 
 
 def train_gradient_boosting(spark, base):
     p = pipeline(spark, base)
-    p.gradient_boosting.write().overwrite().save(p.model_dir("candidates", "gradient_boosting"))
+    p.fit_trees("gradient_boosting")
     return p.probabilities("gradient_boosting", p.labelled).select(
         "fiscal_year", "store_id", "category", "probability")
 
@@ -583,27 +583,38 @@ def top_drivers(spark, base):
     return pipeline(spark, base).drivers
 
 
+def tree_shap(spark, base):
+    """Exact attributions of both tree models: in probability for the forest, in log-odds for boosting."""
+    p = pipeline(spark, base)
+    parts = []
+    for name in ("random_forest", "gradient_boosting"):
+        wide, start = p.tree_shap(name)
+        parts.append(wide.unpivot([*features.KEYS, "prediction"], p.names, "feature", "shap_value").select(
+            F.lit(name).alias("model"), *features.KEYS, "feature", "prediction", F.lit(start).alias("base_value"), "shap_value"))
+    return parts[0].unionByName(parts[1])
+
+
 def feature_labels(spark, base):
     return explain.feature_labels(pipeline(spark, base).names, spark)
 
 
 def recommend_actions(spark, base):
-    e = pipeline(spark, base).explained(score_risk(spark, base))
-    return e.select("fiscal_year", "store_id", "category", "top_driver_1", "top_driver_2",
-                    "top_driver_3", "recommended_action")
+    return pipeline(spark, base).explained.select(
+        "fiscal_year", "store_id", "category", "top_driver_1", "top_driver_2",
+        "top_driver_3", "recommended_action")
 
 
 def explained_predictions(spark, base):
-    return pipeline(spark, base).explained()
+    return pipeline(spark, base).explained
 
 
 def explain_margin_risk(spark, base):
     """Attributions, importance and drivers are written; the explained predictions are returned."""
     p = pipeline(spark, base)
-    sinks.replace_table(p.shap_long, "ml", "margin_risk_shap_values", ["fiscal_year"])
-    sinks.replace_table(explain.feature_importance(p.shap_long), "ml",
-                        "margin_risk_feature_importance")
-    sinks.replace_table(p.explained(), "ml", "margin_risk_explained_predictions")
+    values = explain.shap_long(p.selected_shap, p.names)
+    sinks.replace_table(values, "ml", "margin_risk_shap_values", ["fiscal_year"])
+    sinks.replace_table(explain.feature_importance(values), "ml", "margin_risk_feature_importance")
+    sinks.replace_table(p.explained, "ml", "margin_risk_explained_predictions")
     return sinks.read_back(spark, "ml", "margin_risk_explained_predictions")
 
 
@@ -615,7 +626,7 @@ def export_ml_files(spark, base):
     """Header CSV folders of the feature, training, scoring, prediction and driver sets."""
     p = pipeline(spark, base)
     sets = {"features": p.labelled, "training": p.train_rows, "scoring": p.labelled,
-            "predictions": p.predictions, "drivers": p.explained()}
+            "predictions": p.predictions, "drivers": p.explained}
     rows = []
     for name, df in sets.items():
         path = sinks.export_csv(df, "exports", f"margin_risk_{name}")

@@ -65,7 +65,7 @@ def test_feature_labels_follow_the_naming_rule(spark):
     got = dict(explain.feature_labels(names, spark).collect())
     assert got == {n: explain.feature_label(n) for n in names}
     assert got["some_new_feature"] == "Some New Feature"
-    assert got["margin_risk_rate"] == "Current margin risk rate"
+    assert got["margin_risk_rate"] == "Margin risk rate" and got["category=Beauty"] == "Beauty (category)"
 
 
 def test_exact_percentiles_match_numpy(spark):
