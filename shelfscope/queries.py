@@ -7,23 +7,24 @@ nothing is collected here.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.fiscal import CALENDAR_END
-from shelfscope.operators import (commercial, inventory, pricing, propensity, quality,
-                                  replenishment, reports, staging, supply)
+from shelfscope.operators import (change_points, commercial, inventory, mart_changes, pricing, propensity, quality,
+                                  rates, replenishment, reports, spans, staging, supply)
 from shelfscope.operators.current import current_sales_lines, distinct_returns
 from shelfscope.session import output_path, shared_dir
 from shelfscope.plans import warehouse as wh
-from shelfscope.sources import loading, sinks
+from shelfscope.sources import loading, sinks, versions
 from shelfscope.functions.columns import join_same_keys, sigmoid
 from shelfscope.plans import explain, features, model, scenarios
 from shelfscope.plans.pipeline import TEST_YEAR, MarginRiskPipeline
 from shelfscope.plans.warehouse import Warehouse
-from shelfscope.sources.tables import Tables
+from shelfscope.sources.tables import Tables, table_path
 from shelfscope.streaming import sales as sales_streaming
 
 
@@ -105,6 +106,14 @@ def mart_store_category_profitability(spark, base):
     return warehouse(spark, base).mart_store_category_profitability
 
 
+def mart_change_log(spark, base):
+    """What every load changed in the profitability mart. Loads since the last call are added to the stored log."""
+    facts = [table_path(base, t) for t in ("fact_sales", "fact_return", "fact_shrink_event")]
+    dimensions = versions.input_version(spark, base, ("dim_calendar", "dim_store", "dim_product"))
+    home = output_path(spark, "mart_changes", hashlib.sha1(f"{base} {dimensions}".encode()).hexdigest()[:12])
+    return mart_changes.kept_log(Tables(spark, base), versions.growing_input(spark, home, *facts)).drop("mart")
+
+
 def mart_executive_summary(spark, base):
     return warehouse(spark, base).mart_executive_summary
 
@@ -135,6 +144,19 @@ def annual_trend(spark, base):
     return reports.annual_trend(warehouse(spark, base).mart_executive_summary)
 
 
+def transactions_any_span(spark, base):
+    """Distinct transactions for any span of quarters; the summaries are stored, and all answers come from them."""
+    w = warehouse(spark, base)
+    sinks.replace_table(spans.transaction_summaries(w.sales_enriched), "summaries", "transactions")
+    return spans.transactions_any_span(sinks.read_back(spark, "summaries", "transactions"), w.fiscal_calendar)
+
+
+def leakage_change_points(spark, base):
+    t = Tables(spark, base)
+    return change_points.leakage_change_points(change_points.weekly_rates(
+        t.fact_sales, t.fact_return, t.fact_shrink_event, t.dim_calendar, t.dim_product))
+
+
 def category_leakage_ranking(spark, base):
     return reports.category_leakage_ranking(warehouse(spark, base).mart_return_shrink_leakage)
 
@@ -340,6 +362,11 @@ def inventory_ledger_reconciliation(spark, base):
                                               t.fact_inventory_snapshot)
 
 
+def inventory_aging(spark, base):
+    t = Tables(spark, base)
+    return inventory.inventory_aging(t.fact_inventory_snapshot, t.dim_calendar, t.dim_product)
+
+
 def weekly_demand(spark, base):
     t = Tables(spark, base)
     return replenishment.weekly_demand(t.fact_sales, t.dim_calendar, t.dim_product)
@@ -392,19 +419,48 @@ def delay_propensity(spark, base):
     return propensity.delay_propensity(t.fact_purchase_order, t.dim_supplier, t.dim_product)
 
 
+def return_rate_estimates(spark, base):
+    """Return rate per product, channel and season, learned from earlier years and shown beside the latest."""
+    return rates.return_rate_estimates(_sold_lines(spark, base))
+
+
 def return_propensity(spark, base):
+    return rates.return_propensity(_sold_lines(spark, base))
+
+
+def _sold_lines(spark, base) -> DataFrame:
     t = Tables(spark, base)
-    return propensity.return_propensity(t.fact_sales, t.dim_product, t.dim_calendar)
+    shared_dir(spark)
+    return rates.sold_lines(t.fact_sales, t.fact_return, t.dim_product, t.dim_calendar)
+
+
+def loss_hotspots(spark, base):
+    """Products that get lost in particular stores more often than both usually lose."""
+    return rates.loss_hotspots(_loss_pairs(spark, base))
 
 
 def shrink_propensity(spark, base):
+    return rates.shrink_propensity(Tables(spark, base).fact_sales, _loss_pairs(spark, base))
+
+
+def _loss_pairs(spark, base) -> DataFrame:
+    t = Tables(spark, base)
+    shared_dir(spark)
+    return rates.loss_pairs(t.fact_sales, t.fact_shrink_event)
+
+
+def demand_factors(spark, base):
+    """How season, weekday, year, store format and fulfillment service multiply a store's daily sales lines."""
     t = Tables(spark, base)
-    return propensity.shrink_propensity(t.fact_sales, t.dim_product, t.dim_store, t.dim_calendar)
+    found = rates.demand_factors(rates.demand_cells(t.fact_sales, t.dim_calendar, t.dim_store))
+    return spark.createDataFrame([tuple(None if v is None else v for v in row) for row in found.astype(object).itertuples(index=False)],
+                                 "factor string, level string, lines bigint, multiplier double, lower double, upper double")
 
 
 def demand_index(spark, base):
+    """Expected sales lines per day and store by the fitted demand factors."""
     t = Tables(spark, base)
-    return propensity.demand_index(t.dim_calendar, t.dim_store)
+    return rates.demand_index(demand_factors(spark, base), t.dim_calendar, t.dim_store)
 
 
 # features and labels -------------------------------------------------------------

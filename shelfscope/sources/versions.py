@@ -52,6 +52,27 @@ def read_or_none(frame) -> DataFrame | None:
         return None
 
 
+def growing_input(spark: SparkSession, home: str, *paths: str) -> str:
+    """A folder below ``home`` for what is made from all files of ``paths`` so far.
+
+    The files found are noted. New ones belong to the same folder; if a noted one is
+    no longer there as it was, a new folder takes over.
+    """
+    schema = f"{FILES}, start int"
+    noted = read_or_none(lambda: spark.read.schema(schema).parquet(f"{home}/files"))
+    if noted is None:
+        noted = spark.createDataFrame([], schema)
+    start = noted.agg(F.max("start")).first()[0] or 0
+    files = input_files(spark, *paths)
+    known = noted.where(F.col("start") == start).drop("start")
+    if known.exceptAll(files).head(1):
+        start, known = start + 1, known.limit(0)
+    new = files.exceptAll(known).withColumn("start", F.lit(start))
+    if new.head(1):
+        new.write.mode("append").parquet(f"{home}/files")
+    return f"{home}/{start}"
+
+
 def current_slots(spark: SparkSession, layer: str) -> dict[str, tuple[str, int]]:
     """For each table of a layer, the place of its current version and when it was switched to."""
     log = read_or_none(lambda: spark.read.schema("name string, slot string, at bigint").option("recursiveFileLookup", True)
