@@ -125,7 +125,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     their documents those of at most ``max_chars`` characters, so what the
     driver receives is bounded. Labels without a document or a value are
     ignored; an id labelled twice is toxic if any of its labels says so, and of
-    several texts under one id the first in order takes part.
+    several texts under one id the first in order takes part. It is an error if all
+    labelled documents are longer, as nothing could be learned from them.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -134,6 +135,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
             .join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toPandas()
             .sort_values("doc_id", ignore_index=True))
+    if rows.empty and documents.join(F.broadcast(chosen), "doc_id", "left_semi").head(1):
+        raise ValueError(f"all labelled documents have more than {max_chars} characters; raise max_chars")
     return train(list(rows["text"]), rows["toxic"].to_numpy() > 0)
 
 
