@@ -128,7 +128,8 @@ def _weighted(train: DataFrame, weights: dict[int, float]) -> DataFrame:
 
 # training ---------------------------------------------------------------------
 
-def train_logistic(train_encoded: DataFrame, names: list[str]) -> LogisticRegressionModel:
+def train_logistic(train_encoded: DataFrame, names: list[str], tolerance: float = 1e-10,
+                   iterations: int = 1000) -> LogisticRegressionModel:
     """L2 logistic regression with balanced weights, minimising
     ``0.5 |b|^2 + sum(weight * log-loss)``; MLlib scales the loss by the weight
     total (``n`` for balanced weights), hence ``regParam = 1 / n``."""
@@ -137,7 +138,7 @@ def train_logistic(train_encoded: DataFrame, names: list[str]) -> LogisticRegres
     data = with_vectors(_weighted(train_encoded, weights), names)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
                             regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
-                            maxIter=1000, tol=1e-10, fitIntercept=True, family="binomial")
+                            maxIter=iterations, tol=tolerance, fitIntercept=True, family="binomial")
     return lr.fit(data)
 
 

@@ -21,7 +21,7 @@ from shelfscope.session import output_path, shared_dir
 from shelfscope.plans import warehouse as wh
 from shelfscope.sources import loading, sinks, versions
 from shelfscope.functions.columns import join_same_keys, sigmoid
-from shelfscope.plans import explain, features, model, scenarios
+from shelfscope.plans import calibration, explain, features, model, scenarios
 from shelfscope.plans.pipeline import TEST_YEAR, MarginRiskPipeline
 from shelfscope.plans.warehouse import Warehouse
 from shelfscope.sources.tables import Tables, table_path
@@ -554,6 +554,13 @@ def score_margin_risk(spark, base):
         *p.predictions.columns)
 
 
+def calibrated_margin_risk(spark, base):
+    """Probabilities that match observed frequencies, each from models that haven't seen the row's store."""
+    p = pipeline(spark, base)
+    rows = calibration.store_folds(p.labelled).checkpoint()
+    return calibration.calibrated_rows(rows, p.model_dir("calibrated"))
+
+
 def standin_pairs(spark, base, score: str = "margin_risk_rate"):
     """FY2024 labelled rows scored by one feature clipped to [0, 1]."""
     p = pipeline(spark, base)
