@@ -164,8 +164,8 @@ def lever_ranges(features: DataFrame, rows: DataFrame) -> DataFrame:
 
     The measure is how store-categories really moved from one fiscal year to the
     next: the bounds are the current value plus the exact 5th and 95th percentile
-    of those changes. They always include the current and the scenario's value, and
-    stay within what the lever can be. Without two years in a row there is nothing
+    of those changes, within what the lever can be. They always include the current and
+    the scenario's value. Without two years in a row there is nothing
     to go by, and they are just these two values.
     """
     before = Window.partitionBy("store_id", "category").orderBy("fiscal_year")
@@ -179,8 +179,8 @@ def lever_ranges(features: DataFrame, rows: DataFrame) -> DataFrame:
         now, then = (F.coalesce(F.col(f"{side}_{lever}"), F.lit(0.0)) for side in "ba")
         most = F.lit(1.0 if lever in RATE_LEVERS else float("inf"))
         bounds.append(F.struct(F.lit(lever).alias("lever"), now.alias("current"), then.alias("preset"),
-                               F.greatest(F.lit(0.0), F.least(now + down, now, then)).alias("low"),
-                               F.least(most, F.greatest(now + up, now, then)).alias("high")))
+                               F.least(F.greatest(F.lit(0.0), now + down), now, then).alias("low"),
+                               F.greatest(F.least(most, now + up), now, then).alias("high")))
     return rows.select(*KEYS, "scenario", F.inline(F.array(*bounds)))
 
 
