@@ -6,7 +6,8 @@ the cells of a table in columns.
 
 Defined results: a NULL or empty page gives an empty text, as does one where
 everything is hidden. Broken markup never fails: what can't be a tag is text,
-and unclosed elements end with their parent.
+and unclosed elements end with their parent. Time grows with the length of the
+page, whatever it holds.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 MAX_DEPTH = 200  # deeper elements become siblings, as browsers do
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object svg canvas audio video datalist".split())
+HIDDEN = frozenset("head script style template noscript title iframe object canvas audio video datalist "
+                   "defs desc metadata".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset("html body article section header footer nav aside main div li dt dd tr caption form fieldset "
                            "address details summary figcaption hr option legend thead tbody tfoot".split())
@@ -33,7 +35,10 @@ CLOSES = {
     "tbody": ({"thead", "tbody", "caption"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*>|<[!?][^>]*>""", re.S)
+START = re.compile(r"<(?=[a-zA-Z!?]|/[a-zA-Z])")
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*>|<[!?][^>]*>""")
+BARE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>")
+WIDEST_CELL = 200  # a table with a wider one isn't aligned, since every row would be as wide
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!|;|$)", re.I)
 
@@ -68,10 +73,21 @@ def build_tree(html: str) -> Element:
                 del stack[depth:]
                 return
 
-    while m := TAG.search(html, at):
-        if m.start() > at:
-            stack[-1].children.append(unescape(html[at:m.start()]))
-        at = m.end()
+    pattern, last, text_from = TAG, html.rfind(">"), 0
+    while (begin := START.search(html, at)) and begin.start() < last:
+        at = begin.start()
+        if html.startswith("<!--", at):
+            stack[-1].children.append(unescape(html[text_from:at]))
+            end = html.find("-->", at + 4)
+            at = text_from = end + 3 if end >= 0 else len(html)
+            continue
+        m = pattern.match(html, at)
+        if not m:
+            # Quotes that leave no end for this tag can't be trusted on the rest of the page.
+            pattern = BARE_TAG
+            m = pattern.match(html, at)
+        stack[-1].children.append(unescape(html[text_from:at]))
+        at = text_from = m.end()
         tag = (m[2] or "").lower()
         if not tag or tag == "html":
             continue
@@ -86,11 +102,12 @@ def build_tree(html: str) -> Element:
         node = Element(tag, tag in HIDDEN or unseen(m[3]))
         stack[-1].children.append(node)
         if tag in ("script", "style"):
-            end = re.compile(rf"</{tag}[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
+            at = text_from = html.find(">", end.end()) + 1 or len(html) if end else len(html)
         elif tag not in VOID and not m[3].endswith("/") and len(stack) < MAX_DEPTH:
             stack.append(node)
-    stack[-1].children.append(unescape(html[at:]))
+    rest = html[text_from:]
+    stack[-1].children.append(unescape(rest[:rest.find("<!--")] if "<!--" in rest else rest))
     return root
 
 
@@ -183,7 +200,7 @@ def render(node: Element, page: Layout, as_is: bool = False) -> None:
 
 
 def render_table(table: Element, page: Layout) -> None:
-    """Cells of one line each are aligned in columns; others follow one another as blocks.
+    """Short cells of one line each are aligned in columns; others follow one another as blocks.
 
     What the table holds outside its cells comes first.
     """
@@ -196,7 +213,7 @@ def render_table(table: Element, page: Layout) -> None:
             inner = Layout()
             render(cell, inner)
             cells[-1].append("".join(inner.out))
-    plain = not any("\n" in text for row in cells for text in row)
+    plain = not any("\n" in text or len(text) > WIDEST_CELL for row in cells for text in row)
     widths = [max(len(row[i]) for row in cells if len(row) > i) for i in range(max(map(len, cells), default=0))]
     for row in cells:
         page.feed(1)

@@ -7,7 +7,7 @@ must also agree in wording: the words missing from it are listed, and a number
 or a license's name must not be among them.
 
 Defined results: a document without a notice has no row, one with several has
-several. A notice that fits no known license is ``unknown``. NULL and empty
+several, also where one line names them ("MIT or Apache-2.0"). A notice that fits no known license is ``unknown``. NULL and empty
 texts have none.
 """
 
@@ -73,7 +73,13 @@ NOTICES = {name: (*(f"{verb} under {'' if title.startswith('CC') else 'the '}{ti
            for name, titles in TITLES.items()}
 # Licenses that begin alike are told apart by a later clause.
 LATER_CLAUSES = (("BSD-4-Clause", r"all\s+advertising\s+materials"), ("BSD-3-Clause", r"neither\s+the\s+names?\b|endorse\s+or\s+promote"))
-CLAUSES_WITHIN = 2_000
+BSD_START = re.compile(r"redistribution\s+and\s+use\s+in|possibility\s+of\s+such\s+damage", re.I)  # the next text, or the end of this one
+# A line, or a part of a long one that ends with a sentence if it can.
+LINE = re.compile(r"[^\n]{1,1000}(?![^\n])|[^\n]{200,1000}?[.!?](?=\s)|[^\n]{1,1000}")
+# What joins one license to the next, and how the sentence that names both may begin.
+JOINED = re.compile(r"[\s,;/|()]*(?:(?:and/or|and|or)\b|[,/|])[\s(]*(?:the\s+)?", re.I)
+LEADS = ("Licensed under the ", "SPDX-License-Identifier: ")
+OWN_LICENSE = re.compile(r"\b(?:the|this)\s+licen[sc]e\b", re.I)
 NAMES = frozenset("apache mit gnu gpl lesser affero cc by sa nc nd bsd clause mozilla mpl creative commons "
                   "isc zero zlib boost eclipse epl european eupl artistic unlicense lgpl agpl documentation cddl attribution "
                   "sharealike noncommercial noderivatives noderivs".split())
@@ -122,9 +128,9 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each run of lines that have a cue or go on with a sentence that has one."""
     start = end = None
     goes_on = False
-    for line in re.finditer(r"[^\n]+", text):
+    for line in LINE.finditer(text):
         cue = re.search(CUES, line[0], re.I)
-        if start is not None and (line.start() != end + 1 or not (cue or goes_on)):
+        if start is not None and (line.start() > end + 1 or not (cue or goes_on)):
             yield start, end
             start = None
         if cue or start is not None:
@@ -136,14 +142,42 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
 
 def by_clauses(text: str, end: int) -> str:
     """Which license a text goes on with after the sentence that all BSD licenses begin with."""
-    rest = re.split(r"redistribution\s+and\s+use\s+in", text[end:end + CLAUSES_WITHIN], maxsplit=1, flags=re.I)[0]
+    stop = BSD_START.search(text, end)
+    rest = text[end:stop.start() if stop else len(text)]
     return next((name for name, clause in LATER_CLAUSES if re.search(clause, rest, re.I)), "BSD-2-Clause")
 
 
+Found = tuple[int, int, int, str, float, list[str], str]  # the notice's block, where its wording ends, name, saving, missing words, template
+
+
+def located(hit: tuple, start: int, block: tuple[int, int] | None = None) -> Found:
+    """A match in the text from ``start`` on, with its places in the whole text."""
+    name, saving, missing, first, last, passage = hit
+    return *(block or (start + first, start + last)), start + last, name, saving, missing, passage
+
+
+def line_notices(text: str, start: int, end: int, matcher: Matcher) -> list[Found]:
+    """All known notices within one line, by start. What lies left and right of one is searched again."""
+    hit = matcher.identify(text[start:end]) if re.search(CUES, text[start:end], re.I) else None
+    if not hit:
+        return []
+    found = [*line_notices(text, start, start + hit[3], matcher), located(hit, start)]
+    while joined := JOINED.match(text, found[-1][2], end):
+        # The next of several licenses shares the beginning of the sentence.
+        at = joined.end()
+        hits = ((lead, matcher.identify(lead + text[at:end])) for lead in LEADS)
+        shared = next(((lead, hit) for lead, hit in hits if hit and hit[3] < len(lead) < hit[4]), None)
+        if not shared:
+            break
+        lead, hit = shared
+        found.append(located(hit, at - len(lead), (at, at - len(lead) + hit[4])))
+    return found + line_notices(text, found[-1][2], end, matcher)
+
+
 def notices(text: str, matcher: Matcher) -> Iterator[tuple[int, int, str, float, str]]:
     """All notices of a text: line by line, then over the lines that are left between those."""
 
-    def together(lines: list[tuple[int, int]]) -> Iterator[tuple[int, int, tuple]]:
+    def together(lines: list[tuple[int, int]]) -> Iterator[Found]:
         if not lines:
             return
         start, end = lines[0][0], lines[-1][1]
@@ -151,22 +185,26 @@ def notices(text: str, matcher: Matcher) -> Iterator[tuple[int, int, str, float,
             first, last = start + hit[3], start + hit[4]
             yield from together([line for line in lines if line[1] <= first])
             own = [line for line in lines if line[1] > first and line[0] < last]
-            yield own[0][0], own[-1][1], hit
+            yield located(hit, start, (own[0][0], own[-1][1]))
             yield from together([line for line in lines if line[0] >= last])
-        elif re.search(GRANT, text[start:end], re.I):
-            yield start, end, (UNKNOWN, 0.0, [], 0, 0, "")
+        elif re.search(GRANT, OWN_LICENSE.sub("it", text[start:end]) if named else text[start:end], re.I):
+            yield start, end, end, UNKNOWN, 0.0, [], ""
 
+    named = False  # after a known notice, "the License" is the one it names
     for start, end in candidate_blocks(text):
         found, left = [], []
-        for line in re.finditer(r"[^\n]+", text[start:end]):
-            a, b = start + line.start(), start + line.end()
-            if hit := matcher.identify(text[a:b]):
-                found += [*together(left), (a, b, hit)]
-                left = []
+        for line in LINE.finditer(text, start, end):
+            hits = line_notices(text, *line.span(), matcher)
+            if hits:
+                found += together(left)
+                found += hits if len(hits) > 1 else [(*line.span(), *hits[0][2:])]
+                left, named = [], True
             else:
-                left.append((a, b))
-        for a, b, (name, saving, missing, _, last, passage) in [*found, *together(left)]:
-            yield a, b, by_clauses(text, a + last) if passage == BSD_TEXT else name, saving, " ".join(missing)
+                left.append(line.span())
+        found += together(left)
+        named = named or any(hit[3] != UNKNOWN for hit in found)
+        for a, b, last, name, saving, missing, passage in found:
+            yield a, b, by_clauses(text, last) if passage == BSD_TEXT else name, saving, " ".join(missing)
 
 
 def find_licenses(documents: DataFrame, templates: Mapping[str, tuple[str, ...]] = NOTICES) -> DataFrame:

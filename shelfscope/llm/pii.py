@@ -1,8 +1,8 @@
 """Personal data in texts: regular expressions, checksums and context words.
 
 Patterns propose spans, validators confirm them (Luhn for cards, mod-97 for
-bank accounts, number ranges and digit counts for the rest), and words that
-stand shortly before or after a span raise its score. The members of a list
+bank accounts, length and variety of characters for secrets, number ranges and
+digit counts for the rest), and words that stand shortly before or after a span raise its score. The members of a list
 share the words at both its ends. Everything runs as column expressions.
 
 Defined results: NULL counts as the empty text. Spans of one kind never
@@ -36,6 +36,10 @@ class Kind:
     least: float = 0.0
 
 
+# What is assigned to such a name, or follows "Bearer", may be a secret.
+SECRET_NAME = r"""(?i:key|token|secret|passwo?r?d|pwd|passphrase)["']?[\x20\t]{0,4}[:=][\x20\t]{0,4}["']?|(?i:bearer)\x20{1,4}"""
+SECRET_CHARS = "[A-Za-z0-9+/_~-]"
+
 # A repetition that can't match in another way is possessive (``++``), which keeps Java from
 # recursing on long runs. The start is tied to the start of a run, or to the end of the last
 # match, so that a long run is read once.
@@ -51,6 +55,8 @@ KINDS = (
          "iban|account|bank|konto|compte|cuenta", 0.9),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-[0-9]",
          r"\bssn\b|social security", 0.3, 0.5),
+    Kind("secret", rf"(?<!{SECRET_CHARS})(?={SECRET_CHARS}{{16}})(?<={SECRET_NAME}){SECRET_CHARS}++", SECRET_NAME,
+         "api|auth|access|credential|private|secret", 0.7),
 )
 
 
@@ -80,6 +86,8 @@ def valid(kind: str, match: Column) -> Column:
         return F.length(digits).between(9, 15)
     if kind == "iban":
         return account_ok(match)
+    if kind == "secret":
+        return match.rlike("[0-9]") & match.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(match, ""))) >= 8)
     return F.lit(True)
 
 
