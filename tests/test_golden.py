@@ -120,6 +120,22 @@ def test_ledger_golden_case(spark):
     assert out[2].inventory_value == D("57.50")
 
 
+def test_quiet_weeks_are_filled_in_after_the_sort(spark):
+    weeks = [dt.date(2023, 1, 29) + dt.timedelta(days=7 * i) for i in range(4)]
+    policy = spark.createDataFrame([("S1", "P1", 1, 9, 5), ("S1", "P2", 1, 9, 5)],
+                                   "store_id string, product_id string, safety_stock int, overstock_level int, opening_units int")
+    moves = spark.createDataFrame([("S1", "P1", weeks[1], 0, 0, 7, 0), ("S1", "P1", weeks[3], 3, 0, 1, 0)],
+                                  "store_id string, product_id string, week_start date, received_units bigint, "
+                                  "returned_units bigint, sold_units bigint, shrink_units bigint")
+    ledger = inventory.inventory_ledger(policy, moves, spark.createDataFrame([(w,) for w in weeks], "week_start date"),
+                                        spark.createDataFrame([("P1", 2.0)], "product_id string, unit_cost double"))
+    got = sorted((r.product_id, r.week_start, r.beginning_units, r.sold_units, r.ending_units) for r in ledger.collect())
+    assert [r[2:] for r in got] == [(5, 0, 5), (5, 7, 0), (0, 0, 0), (0, 1, 2)] + [(5, 0, 5)] * 4
+    assert [r[1] for r in got] == weeks * 2
+    plan = ledger._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Window")  # the plan's last step comes first
+
+
 def test_ledger_matches_a_sequential_loop(spark):
     import random
     rnd = random.Random(7)
