@@ -134,3 +134,8 @@ def test_current_lines_drop_superseded_versions_before_the_shuffle(spark):
     assert df.agg(F.sum("sales_lines")).first()[0] == \
         spark.read.parquet(data_dir("sf0.01") + "/fact_sales.parquet") \
              .select("sales_id").distinct().count()
+
+
+def test_unique_keys_are_dealt_out_before_they_are_counted(spark):
+    plan = _plan(queries.check_unique_keys(spark, data_dir("sf0.001")))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # the plan's last step comes first
