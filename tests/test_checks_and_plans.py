@@ -139,3 +139,10 @@ def test_current_lines_drop_superseded_versions_before_the_shuffle(spark):
 def test_unique_keys_are_dealt_out_before_they_are_counted(spark):
     plan = _plan(queries.check_unique_keys(spark, data_dir("sf0.001")))
     assert plan.rindex("HashAggregate") < plan.index("Exchange")  # the plan's last step comes first
+
+
+def test_candidates_are_judged_on_one_feature_table(spark, monkeypatch):
+    built, build = [], queries.pipeline
+    monkeypatch.setattr(queries, "pipeline", lambda *args: built.append(args) or build(*args))
+    assert queries.select_model(spark, data_dir("sf0.01")).where("selected").count() == 1
+    assert len(built) == 1
