@@ -136,6 +136,13 @@ def test_current_lines_drop_superseded_versions_before_the_shuffle(spark):
              .select("sales_id").distinct().count()
 
 
+def test_sales_lines_are_dealt_out_before_they_are_sorted(spark):
+    for job in (queries.weekly_movements, queries.sales_by_channel):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        lines = plan[:plan.index("fact_sales.parquet")]
+        assert lines.rindex("Sort [sales_id") < lines.rindex("Exchange")  # the plan's last step comes first
+
+
 def test_unique_keys_are_dealt_out_before_they_are_counted(spark):
     plan = _plan(queries.check_unique_keys(spark, data_dir("sf0.001")))
     assert plan.rindex("HashAggregate") < plan.index("Exchange")  # the plan's last step comes first
