@@ -77,3 +77,10 @@ def test_predictions_come_with_the_drivers_of_their_own_model(spark):
         wide, start = p.tree_shap(selected)
         sums = wide.select("*", sum(F.col(f"`{n}`") for n in p.names).alias("s")).collect()
         assert all(math.isclose(r.s + start, r.prediction, abs_tol=1e-9) for r in sums)
+
+
+def test_all_cores_explain_feature_rows(spark):
+    p = queries.pipeline(spark, data_dir("sf0.001"))
+    found = p.tree_shap("gradient_boosting")[0].groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) == spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in found) == p.features.count()
