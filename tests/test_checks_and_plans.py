@@ -137,7 +137,7 @@ def test_current_lines_drop_superseded_versions_before_the_shuffle(spark):
 
 
 def test_sales_lines_are_dealt_out_before_they_are_sorted(spark):
-    for job in (queries.weekly_movements, queries.sales_by_channel):
+    for job in (queries.weekly_movements, queries.sales_by_channel, queries.mart_store_category_profitability):
         plan = _plan(job(spark, data_dir("sf0.001")))
         lines = plan[:plan.index("fact_sales.parquet")]
         assert lines.rindex("Sort [sales_id") < lines.rindex("Exchange")  # the plan's last step comes first
