@@ -143,6 +143,40 @@ def test_sales_lines_are_dealt_out_before_they_are_sorted(spark):
         assert lines.rindex("Sort [sales_id") < lines.rindex("Exchange")  # the plan's last step comes first
 
 
+def test_facts_are_not_shuffled_to_look_up_stores_and_products(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if both were beyond it
+    try:
+        for job in (queries.int_sales_enriched, queries.int_shrink_enriched, queries.int_inventory_enriched):
+            assert "SortMergeJoin" not in _plan(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_transactions_are_shuffled_without_sums_and_store_names(spark):
+    from shelfscope.operators import marts
+
+    # made-up lines; a transaction can have several, and keys can be NULL
+    sales = spark.createDataFrame(
+        [(2024, "S1", "Toys", "East", "One", "Mall", "T1", 1), (2024, "S1", "Toys", "East", "One", "Mall", "T1", 2),
+         (2024, "S1", "Toys", "East", "One", "Mall", "T2", None), (2024, "S1", "Toys", "East", "One", "Mall", None, 4),
+         (None, "S2", None, None, None, None, "T3", 8), (None, "S2", None, None, None, None, "T4", 16),
+         (2024, "S3", "Toys", "West", "Three", "Mall", None, None)],
+        "fiscal_year int, store_id string, category string, region string, store_name string, store_format string, "
+        "transaction_id string, quantity_sold int")
+    for c in ("gross_revenue", "net_sales_revenue", "gross_margin", "markdown_loss"):
+        sales = sales.withColumn(c, F.col("quantity_sold").cast("decimal(12,2)"))
+    none = sales.select("fiscal_year", "store_id", "category").limit(0)
+    for c in ("returned_units", "refund_amount", "shrink_units", "estimated_shrink_value"):
+        none = none.withColumn(c, F.lit(0))
+    mart = marts.mart_store_category_profitability(sales, none, none)
+    got = {(r.store_id, r.store_name, r.transactions, r.units_sold, r.net_sales_revenue) for r in mart.collect()}
+    assert got == {("S1", "One", 2, 7, 7), ("S2", None, 2, 24, 24), ("S3", "Three", 0, None, None)}
+    assert dict(mart.dtypes)["net_sales_revenue"] == "decimal(22,2)"
+    assert "distinct transaction_id" not in _plan(mart)
+
+
 def test_unique_keys_are_dealt_out_before_they_are_counted(spark):
     plan = _plan(queries.check_unique_keys(spark, data_dir("sf0.001")))
     assert plan.rindex("HashAggregate") < plan.index("Exchange")  # the plan's last step comes first
